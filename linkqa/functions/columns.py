@@ -90,6 +90,16 @@ def batch_date(batch_id: str | Column) -> Column:
     )
 
 
+def utc_date(ts: str | Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col(ts)) / 86400).cast("int"))
+
+
+def utc_date_of_millis(ms: str | Column) -> Column:
+    """The UTC calendar date of epoch milliseconds."""
+    return F.date_from_unix_date(F.floor(col(ms) / 86400000).cast("int"))
+
+
 def month_start(ts: str | Column) -> Column:
-    """First day of the (session time zone) month of a timestamp, as a date."""
-    return F.trunc(F.to_date(col(ts)), "month")
+    """First day of the UTC month of a timestamp, as a date."""
+    return F.trunc(utc_date(ts), "month")
