@@ -1,0 +1,62 @@
+"""One-pass frequency sketches.
+
+:func:`heavy_hitters` finds the most frequent values of a column with a
+Misra-Gries summary per partition (Misra and Gries, 1982; mergeable summaries:
+Agarwal et al., PODS 2012).  Each task counts its partition, keeps at most ``k``
+candidates after subtracting the (k+1)-th largest count, and ships only those;
+summing the summaries underestimates every count by at most N / (k + 1).  The
+shuffle is at most k rows per partition, whatever the number of distinct values.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_TOTAL = "__total__"
+
+
+def _summaries(column: str, k: int):
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: pd.Series | None = None
+        total = 0
+        for pdf in batches:
+            total += len(pdf)
+            vc = pdf[column].value_counts(dropna=True)
+            counts = vc if counts is None else counts.add(vc, fill_value=0)
+        rows = []
+        if counts is not None and len(counts):
+            counts = counts.sort_values(ascending=False)
+            cut = counts.iloc[k] if len(counts) > k else 0
+            kept = counts.iloc[:k] - cut
+            kept = kept[kept > 0]
+            rows = [(str(v), int(c), False) for v, c in kept.items()]
+        rows.append((_TOTAL, int(total), True))
+        yield pd.DataFrame(rows, columns=["value", "count", "is_total"])
+
+    return summarise
+
+
+def heavy_hitters(df: DataFrame, column: str, support: float, k: int | None = None) -> DataFrame:
+    """Values whose estimated share of rows is at least ``support``, with estimates.
+
+    With the default ``k = 4 / support`` every estimate is within N * support / 4
+    below the exact count.  Columns: value, est, total (N).
+    """
+    k = k or int(4 / support)
+    sums = (
+        df.select(F.col(column).cast("string").alias(column))
+        .mapInPandas(_summaries(column, k), "value string, count long, is_total boolean")
+        .groupBy("value", "is_total")
+        .agg(F.sum("count").alias("est"))
+    )
+    # the summaries are small (at most k rows per partition): materialise them once,
+    # then read the row count N from them as a single number
+    sums = sums.checkpoint()
+    total = sums.where(F.col("is_total")).agg(F.sum("est")).first()[0] or 0
+    return sums.where(~F.col("is_total") & (F.col("est") >= F.lit(support * total))).select(
+        "value", "est", F.lit(total).cast("long").alias("total")
+    )

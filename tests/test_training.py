@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from linkqa.functions.columns import floor_label
 from linkqa.operators import labels as lb
 from linkqa.operators import models as md
 from linkqa.plans import training as tr
@@ -30,7 +31,7 @@ def test_matches_sql(spark, request, scale, query, sql):
 
 def test_floor_label_edge_cases(spark):
     df = spark.createDataFrame([(0.0,), (0.01,), (1.0,), (None,), (1.5,), (-0.25,), (1e-17,)], "s double")
-    got = [r[0] for r in df.select(lb.floor_label("s") if hasattr(lb, "floor_label") else __import__("linkqa.functions.columns", fromlist=["x"]).floor_label("s")).collect()]
+    got = [r[0] for r in df.select(floor_label("s")).collect()]
     assert got == [1.0, 0.0, 0.0, 0.0, -1.0, 1.0, 1.0]
 
 
