@@ -292,3 +292,15 @@ def roc_auc(
         )
     )
     return _drop_group(out, by)
+
+
+def zero_filled(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Complete stored (label, prediction, n) counts to the group's full grid."""
+    g = _by(by)
+    c = _with_group(counts, by)
+    labels = c.select(*g, "label").distinct()
+    preds = c.select(*g, "prediction").distinct()
+    out = labels.join(preds, g).join(c, [*g, "label", "prediction"], "left").select(
+        *g, "label", "prediction", F.coalesce("n", F.lit(0)).cast("long").alias("n")
+    )
+    return _drop_group(out, by)
