@@ -74,7 +74,7 @@ def registry_populations(spark: SparkSession, root: str) -> DataFrame:
     return side("A", "src_deeds").unionByName(side("B", "tgt_deeds"))
 
 
-def _joined(spark: SparkSession, root: str) -> DataFrame:
+def joined_candidates(spark: SparkSession, root: str) -> DataFrame:
     src = latest_deeds(read_table(spark, root, "src_deeds"))
     tgt = latest_deeds(read_table(spark, root, "tgt_deeds"))
     return attach_deeds(read_table(spark, root, "candidate_pairs"), src, tgt)
@@ -93,7 +93,7 @@ def score_candidates(joined: DataFrame, out: str) -> str:
     return out
 
 
-def _outcomes(spark: SparkSession, out: str) -> DataFrame:
+def read_outcomes(spark: SparkSession, out: str) -> DataFrame:
     schema = T.StructType(
         SCORE_SCHEMA.fields + [T.StructField("missing", T.StringType()), T.StructField("outcome", T.StringType())]
     )
@@ -102,13 +102,13 @@ def _outcomes(spark: SparkSession, out: str) -> DataFrame:
 
 def candidate_pair_scores(spark: SparkSession, root: str) -> DataFrame:
     """Score every candidate pair whose deeds both exist: four ratios, two date flags."""
-    out = score_candidates(_joined(spark, root), fresh_path(spark, "candidate_scores"))
-    return _outcomes(spark, out).where(F.col("outcome") == "scored").select(*SCORE_SCHEMA.fieldNames())
+    out = score_candidates(joined_candidates(spark, root), fresh_path(spark, "candidate_scores"))
+    return read_outcomes(spark, out).where(F.col("outcome") == "scored").select(*SCORE_SCHEMA.fieldNames())
 
 
 def orphan_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Candidate pairs that cannot be scored because a deed is missing."""
-    j = _joined(spark, root)
+    j = joined_candidates(spark, root)
     return j.select("pair_id", "src_deed_id", "tgt_deed_id", missing_side(j).alias("missing")).where(
         F.col("missing").isNotNull()
     )
@@ -116,7 +116,7 @@ def orphan_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def date_match_flags(spark: SparkSession, root: str) -> DataFrame:
     """Days between the two recording dates of each scorable candidate, and the flags."""
-    j = _joined(spark, root).where(F.col("_has_src") & F.col("_has_tgt"))
+    j = joined_candidates(spark, root).where(F.col("_has_src") & F.col("_has_tgt"))
     days = F.datediff(F.col("date_tgt"), F.col("date_src"))
     interval, exact = date_flags(days)
     return j.select("pair_id", days.alias("days_apart"), interval.alias("date_interval_match"), exact.alias("date_exact_match"))

@@ -8,20 +8,29 @@ every executor can reach.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder of this session (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder of this session (``spark.checkpoint.dir``).
+
+    A local-mode session without the setting (a developer's machine, a test) gets
+    a fresh scratch folder; a cluster session without it is an error, because a
+    machine-local folder is not visible to the executors.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        root = tempfile.mkdtemp(prefix="linkqa-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
