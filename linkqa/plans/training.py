@@ -217,12 +217,13 @@ def forest_evaluation_by_county(spark: SparkSession, root: str) -> DataFrame:
 
 def tree_descriptions(model) -> list[tuple[int, str]]:
     """The model's printed description split per tree (text bounded by the model)."""
-    text = model.toDebugString
-    parts = text.split("\n  Tree ")
+    import re
+
+    parts = re.split(r"\n(?=  Tree \d+)", model.toDebugString)
     out = []
     for part in parts[1:]:
-        head, _, body = part.partition(":\n")
-        out.append((int(head.strip()), "Tree " + head.strip() + ":\n" + body.rstrip("\n")))
+        m = re.match(r"\s*Tree (\d+)", part)
+        out.append((int(m.group(1)), part.strip("\n")))
     return out
 
 
