@@ -215,7 +215,7 @@ class ForestScorer:
         m = self.model.copy()
         m.setFeaturesCol("_features").setLeafCol("_leaf").setProbabilityCol("_prob")
         m.setRawPredictionCol("_raw").setPredictionCol("_pred")
-        assembled = VectorAssembler(inputCols=self.feature_cols, outputCol="_features").transform(df)
+        assembled = VectorAssembler(inputCols=self.feature_cols, outputCol="_features").transform(spread(df))
         lookup = F.array(*[F.array(*[F.lit(c) for c in classes]) for classes in self.leaf_classes])
         leaves = vector_to_array(F.col("_leaf"))
         votes = F.aggregate(
