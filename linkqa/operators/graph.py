@@ -51,10 +51,13 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
         edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
     ).checkpoint()
     for _ in range(max_rounds):
-        nxt = _canonical(_small_star(_large_star(e))).checkpoint()
-        changed = not nxt.exceptAll(e).isEmpty() or not e.exceptAll(nxt).isEmpty()
-        e = nxt
-        if not changed:
+        e = _canonical(_small_star(_large_star(e))).checkpoint()
+        # converged when the edges form disjoint stars: every leaf has exactly one
+        # centre and no centre is itself a leaf
+        centres = e.select(F.col("v").alias("c")).distinct()
+        leaf_is_centre = e.join(centres, e["u"] == centres["c"], "left_semi").select("u")
+        two_centres = e.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("u")
+        if leaf_is_centre.unionByName(two_centres).isEmpty():
             break
     else:
         raise RuntimeError("connected components did not converge")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkqa.functions.columns import is_decisive, month_start, safe_div
@@ -155,11 +155,12 @@ def score_drift_by_month(spark: SparkSession, root: str) -> DataFrame:
     monthly = prof.profile(pairs, DEED_MATCH_MODEL.characteristics, by=["month"]).select(
         "month", "name", "sample", "avg", safe_div(F.col("hits"), F.col("sample")).alias("hit_rate")
     )
-    prev = monthly.select(
-        F.add_months("month", 1).alias("month"), "name", F.col("avg").alias("_prev_avg")
-    )
-    return monthly.join(prev, ["month", "name"], "left").select(
-        "month", "name", "sample", "avg", "hit_rate", (F.col("avg") - F.col("_prev_avg")).alias("avg_change")
+    # previous calendar month: a window over the (months x columns) summary rows
+    w = Window.partitionBy("name").orderBy("month")
+    prev_month = F.lag("month").over(w)
+    prev_avg = F.when(prev_month == F.add_months("month", -1), F.lag("avg").over(w))
+    return monthly.select(
+        "month", "name", "sample", "avg", "hit_rate", (F.col("avg") - prev_avg).alias("avg_change")
     )
 
 

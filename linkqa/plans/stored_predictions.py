@@ -26,10 +26,12 @@ def evaluation_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cells(spark: SparkSession, root: str, swapped: bool = False) -> DataFrame:
+    """The confusion cells of every run, computed in one pass over the predictions
+    and checkpointed: they are a few rows per run, and every metric reads them."""
     rows = evaluation_rows(spark, root)
     if swapped:
         rows = ev.swap_axes(rows)
-    return ev.confusion_cells(rows, RUN)
+    return ev.confusion_cells(rows, RUN).checkpoint()
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -132,6 +132,19 @@ def test_connected_components_chain_and_star(spark):
     assert got == {k: v[0] for k, v in want.items()}
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_connected_components_random_graphs(spark, seed):
+    import random
+
+    rnd = random.Random(seed)
+    nodes = [f"k{i:03d}" for i in range(rnd.randint(20, 80))]
+    edges = [(rnd.choice(nodes), rnd.choice(nodes)) for _ in range(rnd.randint(10, 90))]
+    edges = [(a, b) for a, b in edges if a != b]
+    df = spark.createDataFrame(edges, "a string, b string")
+    got = {r.node: r.component for r in connected_components(df, "a", "b").collect()}
+    assert got == {k: v[0] for k, v in _components(edges).items()}
+
+
 @pytest.mark.parametrize("scale", ["tiny", "odd"])
 def test_parcel_clusters_against_union_find(spark, request, scale):
     root = request.getfixturevalue(scale)
