@@ -68,6 +68,16 @@ def logistic_probability(model: LogisticRegressionModel, feature_cols: Sequence[
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
+def train_forest_counted(
+    train: DataFrame,
+    feature_cols: Sequence[str],
+    **params,
+):
+    """:func:`train_forest` that also returns the number of training rows, counted
+    from the persisted training data (no extra pass over the source)."""
+    return train_forest(train, feature_cols, _count=True, **params)
+
+
 def train_forest(
     train: DataFrame,
     feature_cols: Sequence[str],
@@ -77,7 +87,8 @@ def train_forest(
     seed: int = 11,
     bootstrap: bool = True,
     feature_subset: str = "auto",
-) -> RandomForestClassificationModel:
+    _count: bool = False,
+):
     """Two-class Gini forest over continuous features.
 
     ``auto`` tries about sqrt(#features) features per split; a single tree with
@@ -95,7 +106,8 @@ def train_forest(
     )
     data = spread(assemble(train, feature_cols)).persist()
     try:
-        return rf.fit(data)
+        model = rf.fit(data)
+        return (model, data.count()) if _count else model
     finally:
         data.unpersist()
 
