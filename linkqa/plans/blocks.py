@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkqa.operators import blocks as bk
 from linkqa.operators.sketches import heavy_hitters
 from linkqa.session import fresh_path
-from linkqa.sources.sinks import path_exists
+from linkqa.sources.sinks import BUCKET, bucket_of, merge_keyed, read_keyed
 from linkqa.sources.tables import read_table
 
 MEMBER_COLUMNS = [*bk.KEY, "identity_key", "data", "created", "modified"]
@@ -17,16 +17,20 @@ MEMBER_COLUMNS = [*bk.KEY, "identity_key", "data", "created", "modified"]
 def merge_feed(spark: SparkSession, events: DataFrame, table: str) -> None:
     """Merge feed events into the block table at ``table`` (keyed by the three key
     columns; deletes kept as tombstones so late older events cannot revive a key)."""
-    if path_exists(spark, table):
-        state = spark.read.parquet(table)
-        merged = bk.merge_state(state, events).checkpoint()
-    else:
-        merged = bk.event_state(events)
-    merged.write.mode("overwrite").parquet(table)
+    merge_keyed(
+        spark,
+        table,
+        events,
+        bk.KEY,
+        initial=lambda e: bk.event_state(e).withColumn(BUCKET, bucket_of(bk.KEY, 64)),
+        combine=lambda state, e: bk.merge_state(state.drop(BUCKET), e.drop(BUCKET)).withColumn(
+            BUCKET, bucket_of(bk.KEY, 64)
+        ),
+    )
 
 
 def read_members(spark: SparkSession, table: str) -> DataFrame:
-    return bk.current_members(spark.read.parquet(table)).select(*MEMBER_COLUMNS)
+    return bk.current_members(read_keyed(spark, table)).select(*MEMBER_COLUMNS)
 
 
 def current_blocks(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from linkqa.operators.versions import latest_by_key
 from linkqa.plans.ingest import current_pairs
 from linkqa.session import fresh_path
 from linkqa.sources.schemas import DEEDS
-from linkqa.sources.sinks import merge_latest
+from linkqa.sources.sinks import merge_latest, read_keyed
 from linkqa.sources.tables import read_table
 
 SCORE_SCHEMA = T.StructType(
@@ -46,7 +46,7 @@ def latest_deeds(deeds: DataFrame) -> DataFrame:
 def upsert_deeds(spark: SparkSession, deeds: DataFrame, table: str) -> DataFrame:
     """Merge deed versions into the deed table keyed by deed_id and return it."""
     merge_latest(spark, table, deeds, ["deed_id"], ["updated_at"])
-    return spark.read.schema(DEEDS).parquet(table)
+    return read_keyed(spark, table).select(*DEEDS.fieldNames())
 
 
 def latest_src_deeds(spark: SparkSession, root: str) -> DataFrame:

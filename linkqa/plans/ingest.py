@@ -16,7 +16,7 @@ from linkqa.functions.columns import batch_date, floor_label, utc_date
 from linkqa.operators.versions import distinct_rows, latest_by_key
 from linkqa.session import fresh_path
 from linkqa.sources.schemas import DEED_PAIRS
-from linkqa.sources.sinks import merge_latest
+from linkqa.sources.sinks import merge_latest, read_keyed
 from linkqa.sources.tables import read_table
 from linkqa.spec import DATE_FLAG_COLUMNS, RATIO_COLUMNS
 
@@ -71,7 +71,7 @@ def current_pairs(pairs: DataFrame) -> DataFrame:
 def upsert_current_pairs(spark: SparkSession, pairs: DataFrame, table: str) -> DataFrame:
     """Merge re-scored pairs into the table keyed by pair_id and return the table."""
     merge_latest(spark, table, pairs, ["pair_id"], ["scored_at", "batch_id"])
-    return spark.read.schema(pairs.schema).parquet(table)
+    return read_keyed(spark, table).select(*pairs.columns)
 
 
 def current_pair_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from linkqa.operators.comparison import attach_deeds, missing_side, score_column
 from linkqa.plans.blocks import merge_feed
 from linkqa.plans.deeds import SCORE_SCHEMA, latest_deeds
 from linkqa.sources.schemas import DEEDS
-from linkqa.sources.sinks import merge_latest, path_exists
+from linkqa.sources.sinks import merge_latest, path_exists, read_keyed
 from linkqa.sources.tables import read_table, stream_table
 from linkqa.spec import DEED_MATCH_MODEL
 
@@ -148,7 +148,7 @@ def start_prediction_metrics(
 
 def read_prediction_metrics(spark: SparkSession, table: str) -> DataFrame:
     """The live counts as a full confusion grid per run (empty cells as 0)."""
-    counts = spark.read.parquet(table)
+    counts = read_keyed(spark, table)
     return ev.zero_filled(counts, ["model_run_id"])
 
 
