@@ -103,6 +103,10 @@ def train_forest(
         featureSubsetStrategy=feature_subset,
         bootstrap=bootstrap,
         seed=seed,
+        # performance only: keep each row's node ids between levels instead of
+        # re-walking the trees, and grow more nodes per pass over the data
+        cacheNodeIds=True,
+        maxMemoryInMB=512,
     )
     data = spread(assemble(train, feature_cols)).persist()
     try:
