@@ -86,9 +86,19 @@ def feature_array(features: Sequence[Characteristic]) -> Column:
 def first_by_key(df: DataFrame, n: int, keys: Sequence[str] = ("pair_id", "scored_at")) -> DataFrame:
     """The ``n`` distinct rows with the smallest ``keys`` (a repeatable small slice).
 
-    Rows equal in ``keys`` are copies; each partition keeps its own ``n`` smallest
-    before one task merges at most n rows per partition."""
-    return df.dropDuplicates(list(keys)).orderBy(*keys).limit(n)
+    Rows equal in ``keys`` are copies.  A top-``m`` over the raw rows keeps only
+    ``m`` rows per partition (no shuffle of the table); ``m`` starts just above
+    ``n`` and doubles only while copies leave fewer than ``n`` distinct keys.  The
+    chosen slice is checkpointed, so it is not recomputed by later steps.
+    """
+    keys = list(keys)
+    m = n + max(16, n // 20)
+    while True:
+        top = df.orderBy(*keys).limit(m).checkpoint()
+        distinct = top.dropDuplicates(keys)
+        if top.count() < m or distinct.count() >= n:
+            return distinct.orderBy(*keys).limit(n)
+        m *= 2
 
 
 def keyed_sides(df: DataFrame, key: str = "pair_id", fraction: float = 0.6, seed: int = 11) -> Column:

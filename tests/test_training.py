@@ -115,3 +115,15 @@ def test_single_tree_and_soft_vote(spark, tiny):
     assert rows and all(r.prediction in (0.0, 1.0) for r in rows)
     soft = tr.forest_soft_vote_predictions(spark, tiny).collect()
     assert all(0.0 <= r.probability <= 1.0 for r in soft)
+
+
+def test_first_by_key_with_many_copies(spark):
+    # every key sent five times, in shuffled order
+    rows = [(k, k % 3, f"r{k}") for k in range(40) for _ in range(5)]
+    import random
+
+    random.Random(7).shuffle(rows)
+    df = spark.createDataFrame(rows, "pair_id long, scored_at long, v string").repartition(4)
+    got = sorted((r.pair_id, r.scored_at) for r in lb.first_by_key(df, 10).collect())
+    assert got == [(k, k % 3) for k in range(10)]
+    assert lb.first_by_key(df, 100).count() == 40
