@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkqa.operators import blocks as bk
 from linkqa.operators.sketches import heavy_hitters
 from linkqa.session import fresh_path
-from linkqa.sources.sinks import BUCKET, bucket_of, merge_keyed, read_keyed
+from linkqa.sources.sinks import BUCKET, bucket_of, default_buckets, merge_keyed, read_keyed
 from linkqa.sources.tables import read_table
 
 MEMBER_COLUMNS = [*bk.KEY, "identity_key", "data", "created", "modified"]
@@ -17,15 +17,17 @@ MEMBER_COLUMNS = [*bk.KEY, "identity_key", "data", "created", "modified"]
 def merge_feed(spark: SparkSession, events: DataFrame, table: str) -> None:
     """Merge feed events into the block table at ``table`` (keyed by the three key
     columns; deletes kept as tombstones so late older events cannot revive a key)."""
+    n = default_buckets(spark)
     merge_keyed(
         spark,
         table,
         events,
         bk.KEY,
-        initial=lambda e: bk.event_state(e).withColumn(BUCKET, bucket_of(bk.KEY, 64)),
+        initial=lambda e: bk.event_state(e).withColumn(BUCKET, bucket_of(bk.KEY, n)),
         combine=lambda state, e: bk.merge_state(state.drop(BUCKET), e.drop(BUCKET)).withColumn(
-            BUCKET, bucket_of(bk.KEY, 64)
+            BUCKET, bucket_of(bk.KEY, n)
         ),
+        buckets=n,
     )
 
 

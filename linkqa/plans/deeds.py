@@ -35,11 +35,17 @@ SCORE_SCHEMA = T.StructType(
         T.StructField("date_exact_match", T.IntegerType()),
     ]
 )
+COMPARED_FIELDS = ["apn", "county_code", "situs_address", "buyer_name", "seller_name", "recording_date"]
 ORPHAN_SCHEMA = "pair_id bigint, src_deed_id bigint, tgt_deed_id bigint, missing string"
 
 
-def latest_deeds(deeds: DataFrame) -> DataFrame:
-    """The current version of every deed."""
+def latest_deeds(deeds: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The current version of every deed, optionally only some of its columns.
+
+    Projecting first keeps the scan and the shuffle to the needed columns; rows
+    equal in deed_id and updated_at are copies, so the winner does not change."""
+    if columns:
+        deeds = deeds.select("deed_id", "updated_at", *[c for c in columns if c not in ("deed_id", "updated_at")])
     return latest_by_key(deeds, ["deed_id"], ["updated_at"])
 
 
@@ -75,8 +81,8 @@ def registry_populations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def joined_candidates(spark: SparkSession, root: str) -> DataFrame:
-    src = latest_deeds(read_table(spark, root, "src_deeds"))
-    tgt = latest_deeds(read_table(spark, root, "tgt_deeds"))
+    src = latest_deeds(read_table(spark, root, "src_deeds"), COMPARED_FIELDS)
+    tgt = latest_deeds(read_table(spark, root, "tgt_deeds"), COMPARED_FIELDS)
     return attach_deeds(read_table(spark, root, "candidate_pairs"), src, tgt)
 
 
@@ -124,7 +130,7 @@ def date_match_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def candidate_coverage_by_county(spark: SparkSession, root: str) -> DataFrame:
     """Current side-A deeds per county and how many received a candidate."""
-    deeds = latest_deeds(read_table(spark, root, "src_deeds")).select("deed_id", "county_code")
+    deeds = latest_deeds(read_table(spark, root, "src_deeds"), ["county_code"]).select("deed_id", "county_code")
     per_deed = read_table(spark, root, "candidate_pairs").groupBy("src_deed_id").agg(
         F.count(F.lit(1)).alias("n")
     )
@@ -138,7 +144,9 @@ def candidate_coverage_by_county(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_median_price_by_county(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median sale price of current side-A deeds per county."""
-    deeds = latest_deeds(read_table(spark, root, "src_deeds")).where(F.col("sale_amount") > 0)
+    deeds = latest_deeds(read_table(spark, root, "src_deeds"), ["county_code", "sale_amount"]).where(
+        F.col("sale_amount") > 0
+    )
     return deeds.groupBy("county_code").agg(
         F.count(F.lit(1)).alias("deeds"),
         F.percentile_approx(F.col("sale_amount").cast("double"), 0.5, accuracy).alias("median_price"),

@@ -20,8 +20,7 @@ from linkqa.operators import profile as prof
 from linkqa.operators import runlog as rl
 from linkqa.operators.comparison import attach_deeds, missing_side, score_columns
 from linkqa.plans.blocks import merge_feed
-from linkqa.plans.deeds import SCORE_SCHEMA, latest_deeds
-from linkqa.sources.schemas import DEEDS
+from linkqa.plans.deeds import COMPARED_FIELDS, SCORE_SCHEMA, latest_deeds
 from linkqa.sources.sinks import merge_latest, path_exists, read_keyed
 from linkqa.sources.tables import read_table, stream_table
 from linkqa.spec import DEED_MATCH_MODEL
@@ -53,11 +52,11 @@ def start_candidate_scoring(
     src_path, tgt_path = f"{out}/_deeds_src", f"{out}/_deeds_tgt"
     for side, path in (("src_deeds", src_path), ("tgt_deeds", tgt_path)):
         if not path_exists(spark, path):
-            latest_deeds(read_table(spark, root, side)).write.mode("overwrite").parquet(path)
+            latest_deeds(read_table(spark, root, side), COMPARED_FIELDS).write.mode("overwrite").parquet(path)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        src = spark.read.schema(DEEDS).parquet(src_path)
-        tgt = spark.read.schema(DEEDS).parquet(tgt_path)
+        src = spark.read.parquet(src_path)
+        tgt = spark.read.parquet(tgt_path)
         joined = attach_deeds(batch, src, tgt)
         tagged = score_columns(joined.withColumn("missing", missing_side(joined)), keep=["missing"])
         (

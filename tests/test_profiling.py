@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from linkqa.plans import profiling as pr
 from linkqa.session import fresh_path

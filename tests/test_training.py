@@ -1,14 +1,12 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from linkqa.functions.columns import floor_label
 from linkqa.operators import labels as lb
 from linkqa.operators import models as md
 from linkqa.plans import training as tr
 from linkqa.session import fresh_path
-from linkqa.spec import DEED_MATCH_MODEL
 from tests.oracle import assert_matches_sql
 
 CASES = [
