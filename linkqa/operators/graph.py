@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkqa.session import materialize
+
 
 def _sym(e: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -47,11 +49,11 @@ def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int =
         .unionByName(edges.select(F.col(dst).alias("node")))
         .distinct()
     )
-    e = _canonical(
-        edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
-    ).checkpoint()
+    e = materialize(
+        _canonical(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v")))
+    )
     for _ in range(max_rounds):
-        e = _canonical(_small_star(_large_star(e))).checkpoint()
+        e = materialize(_canonical(_small_star(_large_star(e))))
         # converged when the edges form disjoint stars: every leaf has exactly one
         # centre and no centre is itself a leaf
         centres = e.select(F.col("v").alias("c")).distinct()

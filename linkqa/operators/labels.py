@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkqa.session import materialize
 from linkqa.functions.columns import complement_label, floor_label, is_decisive, keyed_train
 from linkqa.spec import Characteristic
 
@@ -94,7 +95,7 @@ def first_by_key(df: DataFrame, n: int, keys: Sequence[str] = ("pair_id", "score
     keys = list(keys)
     m = n + max(16, n // 20)
     while True:
-        top = df.orderBy(*keys).limit(m).checkpoint()
+        top = materialize(df.orderBy(*keys).limit(m))
         distinct = top.dropDuplicates(keys)
         if top.count() < m or distinct.count() >= n:
             return distinct.orderBy(*keys).limit(n)

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkqa.session import materialize
+
 _TOTAL = "__total__"
 
 
@@ -55,7 +57,7 @@ def heavy_hitters(df: DataFrame, column: str, support: float, k: int | None = No
     )
     # the summaries are small (at most k rows per partition): materialise them once,
     # then read the row count N from them as a single number
-    sums = sums.checkpoint()
+    sums = materialize(sums)
     total = sums.where(F.col("is_total")).agg(F.sum("est")).first()[0] or 0
     return sums.where(~F.col("is_total") & (F.col("est") >= F.lit(support * total))).select(
         "value", "est", F.lit(total).cast("long").alias("total")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from linkqa.functions.columns import is_decisive, month_start, safe_div
 from linkqa.operators import profile as prof
 from linkqa.operators.report import performance_struct, report_columns, run_id_for
-from linkqa.session import fresh_path
+from linkqa.session import fresh_path, materialize
 from linkqa.sources.sinks import append_new_groups, publish_reports, read_reports
 from linkqa.sources.tables import read_table
 from linkqa.spec import DEED_MATCH_MODEL, RATIO_COLUMNS, Characteristic, load_spec
@@ -66,7 +66,7 @@ def profile_report_job(
     The one-row report is checkpointed so publishing it and naming its run id do
     not scan the pair table twice."""
     spec = _spec(spark, root, PROFILE_SPEC)
-    report = build_profile_report(read_table(spark, root, "deed_pairs"), spec, run_time).checkpoint()
+    report = materialize(build_profile_report(read_table(spark, root, "deed_pairs"), spec, run_time))
     publish_reports(report, report_store)
     run_ids = [r["run_id"] for r in report.select("run_id").collect()]
     return read_reports(spark, report_store).where(F.col("run_id").isin(run_ids))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkqa.session import materialize
 from linkqa.functions.columns import is_decisive
 from linkqa.operators import evaluation as ev
 from linkqa.operators.versions import distinct_rows, latest_by_key
@@ -31,7 +32,7 @@ def _cells(spark: SparkSession, root: str, swapped: bool = False) -> DataFrame:
     rows = evaluation_rows(spark, root)
     if swapped:
         rows = ev.swap_axes(rows)
-    return ev.confusion_cells(rows, RUN).checkpoint()
+    return materialize(ev.confusion_cells(rows, RUN))
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -42,3 +42,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path below the shared folder, for one run of a job."""
     return work_path(spark, *parts, uuid.uuid4().hex[:12])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate results that several later steps read (confusion
+    cells, one-row reports, sketch summaries) and for iterative algorithms; a lost
+    executor then recomputes nothing before the checkpoint.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint()
