@@ -48,3 +48,9 @@ def stream_table(
     if fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+
+
+def sql_over(df: DataFrame, view: str, sql: str) -> DataFrame:
+    """Name ``df`` as a temporary view and run Spark SQL over it."""
+    df.createOrReplaceTempView(view)
+    return df.sparkSession.sql(sql)
