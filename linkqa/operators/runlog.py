@@ -100,3 +100,44 @@ def matrix_cells(lines: DataFrame) -> DataFrame:
         F.col("col_index").cast("int"),
         F.col("num").cast("double").cast("long").alias("count"),
     )
+
+
+def consistency_failures(lines: DataFrame, tol: float = 1e-9) -> DataFrame:
+    """(run, check, detail) for logged metrics that contradict each other or the
+    logged 2x2 matrix: test error + accuracy != 1, weighted recall != accuracy,
+    matrix diagonal share != accuracy."""
+    m = metric_rows(lines).where(F.col("label").isNull())
+    wide = m.groupBy(*RUN).agg(
+        *[F.max(F.when(F.col("metric") == k, F.col("value"))).alias(k) for k in ("test_error", "accuracy", "weighted_recall")]
+    )
+    cells = matrix_cells(lines).groupBy(*RUN).agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.max("row_index").alias("max_row"),
+        F.max("col_index").alias("max_col"),
+        F.sum(F.when(F.col("row_index") == F.col("col_index"), F.col("count"))).alias("diag"),
+        F.sum("count").alias("total"),
+    ).where((F.col("cells") == 4) & (F.col("max_row") == 1) & (F.col("max_col") == 1))
+    j = wide.join(cells, RUN, "left")
+    acc, err, wr = F.col("accuracy"), F.col("test_error"), F.col("weighted_recall")
+    matrix_acc = F.col("diag") / F.col("total")
+
+    def txt(c):
+        return c.cast("string")
+
+    checks = F.array(
+        F.when(
+            err.isNotNull() & acc.isNotNull() & (F.abs(err + acc - 1) > tol),
+            F.struct(F.lit("error_plus_accuracy").alias("check"), F.concat(txt(err + acc), F.lit(" vs "), F.lit("1.0")).alias("detail")),
+        ),
+        F.when(
+            wr.isNotNull() & acc.isNotNull() & (F.abs(wr - acc) > tol),
+            F.struct(F.lit("weighted_recall").alias("check"), F.concat(txt(wr), F.lit(" vs "), txt(acc)).alias("detail")),
+        ),
+        F.when(
+            F.col("total").isNotNull() & (F.col("total") > 0) & acc.isNotNull() & (F.abs(matrix_acc - acc) > tol),
+            F.struct(F.lit("matrix_accuracy").alias("check"), F.concat(txt(matrix_acc), F.lit(" vs "), txt(acc)).alias("detail")),
+        ),
+    )
+    return j.select(*RUN, F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("c")).select(
+        *RUN, "c.check", "c.detail"
+    )

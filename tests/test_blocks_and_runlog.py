@@ -82,3 +82,19 @@ def test_metric_parsing_of_made_up_lines(spark):
     assert got == {("accuracy", None): 0.8, ("precision", 1.0): None, ("weighted_f1", None): 0.0015}
     cells = sorted((r.row_index, r.col_index, r["count"]) for r in rl.matrix_cells(lines).collect())
     assert cells == [(0, 0, 3), (0, 1, 1), (1, 0, 0), (1, 1, 4)]
+
+
+def test_consistency_checks_fire_on_made_up_contradictions(spark):
+    # log lines made up for this test: every check contradicts
+    from linkqa.operators import runlog as rl
+
+    msgs = ["Test Error = 0.3", "Accuracy = 0.8", "Weighted recall: 0.7", "3 1\n0 4"]
+    df = spark.createDataFrame(
+        [("t", "UTC", i, m, {"name": "m", "dateTimeMillis": 9, "version": "1", "methodology": "x"}) for i, m in enumerate(msgs)],
+        "timeStamp string, timeZone string, dateTimeMillis long, message string, "
+        "metric struct<name:string,dateTimeMillis:long,version:string,methodology:string>",
+    )
+    got = {r.check: r.detail for r in rl.consistency_failures(rl.log_lines(df)).collect()}
+    assert set(got) == {"error_plus_accuracy", "weighted_recall", "matrix_accuracy"}
+    assert got["weighted_recall"] == "0.7 vs 0.8"
+    assert got["matrix_accuracy"] == "0.875 vs 0.8"
