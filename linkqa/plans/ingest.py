@@ -147,3 +147,41 @@ FROM deed_pairs
 WHERE regexp_full_match(batch_id, 'b[0-9]{8}')
   AND try_strptime(substr(batch_id, 2), '%Y%m%d')::DATE - CAST(scored_at AS DATE) > 2
 """
+
+
+def match_rate_by_county(spark: SparkSession, root: str) -> DataFrame:
+    """Linkage rate per county over the latest scoring of each pair.
+
+    compared_deeds = distinct side-A deeds compared; matched_deeds = those with at
+    least one pair whose parcel numbers are identical (score exactly 0);
+    ambiguous_deeds = matched deeds linked to more than one distinct side-B deed, a
+    one-to-many link that a clean linkage should not produce.  Aggregated first
+    per (county, deed), so a large county never lands whole in one task.
+    """
+    cur = current_pairs(read_table(spark, root, "deed_pairs"))
+    matched_tgt = F.when(F.col("apn_lev_ratio_score") == 0, F.col("tgt_deed_key"))
+    per_deed = cur.groupBy("county_code", "src_deed_key").agg(
+        F.count_distinct(matched_tgt).alias("links")
+    )
+    return per_deed.groupBy("county_code").agg(
+        F.count(F.lit(1)).alias("compared_deeds"),
+        F.count(F.when(F.col("links") > 0, 1)).alias("matched_deeds"),
+        F.count(F.when(F.col("links") > 1, 1)).alias("ambiguous_deeds"),
+    ).withColumn("match_rate", F.col("matched_deeds") / F.col("compared_deeds"))
+
+
+MATCH_RATE_BY_COUNTY_SQL = """
+WITH cur AS (
+  SELECT * FROM deed_pairs
+  QUALIFY row_number() OVER (PARTITION BY pair_id ORDER BY scored_at DESC, batch_id DESC) = 1
+), per_deed AS (
+  SELECT county_code, src_deed_key,
+         count(DISTINCT CASE WHEN apn_lev_ratio_score = 0 THEN tgt_deed_key END) AS links
+  FROM cur GROUP BY county_code, src_deed_key
+)
+SELECT county_code, CAST(count(*) AS BIGINT) AS compared_deeds,
+       CAST(count(*) FILTER (WHERE links > 0) AS BIGINT) AS matched_deeds,
+       CAST(count(*) FILTER (WHERE links > 1) AS BIGINT) AS ambiguous_deeds,
+       count(*) FILTER (WHERE links > 0) / count(*) AS match_rate
+FROM per_deed GROUP BY county_code
+"""

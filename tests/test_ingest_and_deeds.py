@@ -14,6 +14,7 @@ CASES = [
     (ig.current_pair_scores, ig.CURRENT_PAIR_SCORES_SQL),
     (ig.rescored_pairs, ig.RESCORED_PAIRS_SQL),
     (ig.late_pair_rows, ig.LATE_PAIR_ROWS_SQL),
+    (ig.match_rate_by_county, ig.MATCH_RATE_BY_COUNTY_SQL),
     (dd.latest_src_deeds, dd.LATEST_SRC_DEEDS_SQL),
     (dd.latest_tgt_deeds, dd.LATEST_TGT_DEEDS_SQL),
     (dd.registry_populations, dd.REGISTRY_POPULATIONS_SQL),
