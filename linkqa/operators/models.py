@@ -35,8 +35,16 @@ def assemble(df: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give training at least one partition per core: training makes many passes,
-    so a single large input file must not become a single task."""
+    """Give training and scoring at least one partition per core.
+
+    Training makes many passes over its rows and scoring is CPU-heavy, so a single
+    large input file must not become a single task.  Only plans that read files
+    without a shuffle are checked (their partition count is known without running
+    anything); cluster-sized inputs already have enough partitions and pass as they
+    are.
+    """
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

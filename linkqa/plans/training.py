@@ -130,7 +130,6 @@ class TrainedForest:
     path: str
     model: object
     scorer: md.ForestScorer
-    train_rows: int
 
 
 def fit_forest(
@@ -146,7 +145,7 @@ def fit_forest(
     else:
         model = md.train_forest(train, FEATURE_NAMES, num_trees=num_trees)
     md.save_model(model, model_path)
-    return TrainedForest(model_path, model, load_scorer(spark, model_path, model), -1)
+    return TrainedForest(model_path, model, load_scorer(spark, model_path, model))
 
 
 def load_scorer(spark: SparkSession, model_path: str, model=None) -> md.ForestScorer:
