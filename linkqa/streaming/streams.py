@@ -27,6 +27,10 @@ from linkqa.spec import DEED_MATCH_MODEL
 
 Trigger = dict
 
+# At most this many new files per micro-batch: a large backlog is processed in
+# several bounded batches instead of one that must fit the cluster at once.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def _start(df: DataFrame, sink: Callable, checkpoint: str, mode: str, trigger: Trigger | None) -> StreamingQuery:
     w = df.writeStream.outputMode(mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -68,7 +72,7 @@ def start_candidate_scoring(
             .parquet(f"{out}/pairs")
         )
 
-    return _start(stream_table(spark, root, "candidate_pairs"), sink, checkpoint, "append", trigger)
+    return _start(stream_table(spark, root, "candidate_pairs", MAX_FILES_PER_TRIGGER), sink, checkpoint, "append", trigger)
 
 
 def read_candidate_scores(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
@@ -89,7 +93,7 @@ def start_profile(
     The running aggregate lives in the stream's state store (checkpointed), so a
     restart resumes it without counting a row twice."""
     chars = DEED_MATCH_MODEL.characteristics
-    wide = prof.profile_aggregate(stream_table(spark, root, "deed_pairs"), chars)
+    wide = prof.profile_aggregate(stream_table(spark, root, "deed_pairs", MAX_FILES_PER_TRIGGER), chars)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         prof.unpivot_profile(batch, chars).write.mode("overwrite").parquet(out)
@@ -107,7 +111,7 @@ def start_block_membership(
     def sink(batch: DataFrame, batch_id: int) -> None:
         merge_feed(spark, batch, table)
 
-    return _start(stream_table(spark, root, "block_feed"), sink, checkpoint, "append", trigger)
+    return _start(stream_table(spark, root, "block_feed", MAX_FILES_PER_TRIGGER), sink, checkpoint, "append", trigger)
 
 
 def start_deed_upserts(
@@ -119,7 +123,7 @@ def start_deed_upserts(
     def sink(batch: DataFrame, batch_id: int) -> None:
         merge_latest(spark, table, batch, ["deed_id"], ["updated_at"])
 
-    return _start(stream_table(spark, root, name), sink, checkpoint, "append", trigger)
+    return _start(stream_table(spark, root, name, MAX_FILES_PER_TRIGGER), sink, checkpoint, "append", trigger)
 
 
 # --- live counts --------------------------------------------------------------
@@ -132,7 +136,7 @@ def start_prediction_metrics(
     Copies of a prediction (same run, pair and scoring time) are dropped by the
     stream's deduplication state, however late they arrive; changed counts are
     merged into ``table`` (counts only grow, so the larger one is current)."""
-    rows = stream_table(spark, root, "match_predictions").where(F.col("label").isNotNull())
+    rows = stream_table(spark, root, "match_predictions", MAX_FILES_PER_TRIGGER).where(F.col("label").isNotNull())
     counts = (
         rows.dropDuplicates(["model_run_id", "pair_id", "scored_at"])
         .groupBy("model_run_id", "label", "prediction")
@@ -158,7 +162,7 @@ def start_run_log(
 
     Re-sent lines are dropped by the stream's deduplication state; each changed
     run replaces its row in ``table`` (a run's distinct message count only grows)."""
-    lines = rl.log_lines(stream_table(spark, root, "run_log"))
+    lines = rl.log_lines(stream_table(spark, root, "run_log", MAX_FILES_PER_TRIGGER))
     runs = rl.runs(lines)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -174,7 +178,7 @@ def start_daily_volume(
 
     No watermark: every row counts however late it arrives.  The state holds one
     row per (day, county)."""
-    pairs = stream_table(spark, root, "deed_pairs")
+    pairs = stream_table(spark, root, "deed_pairs", MAX_FILES_PER_TRIGGER)
     s = F.col("apn_lev_ratio_score")
     daily = pairs.groupBy(F.window("scored_at", "1 day").alias("w"), "county_code").agg(
         F.count(F.lit(1)).alias("pairs"),
