@@ -103,3 +103,23 @@ def test_sampled_profile_within_bounds(spark, small):
     for r in got:
         assert abs(r["sampled_rows"] - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
         assert r["est_hits"] == r["hits"] * 100
+
+
+def test_json_report_store_round_trip(spark, odd):
+    import datetime as dt
+
+    from linkqa.sources.sinks import publish_reports, read_reports
+    from linkqa.spec import load_spec
+    from linkqa.sources.tables import read_table
+
+    spec = load_spec(read_table(spark, odd, "linkage_specs"), "deed_score_profile")
+    t = dt.datetime(2026, 5, 4, 3, 2, 1, 123456, tzinfo=dt.timezone.utc)
+    report = pr.build_profile_report(read_table(spark, odd, "deed_pairs"), spec, t)
+    store = fresh_path(spark, "json-reports")
+    publish_reports(report, store, fmt="json")
+    back = read_reports(spark, store, fmt="json").first()
+    want = report.first()
+    assert back["run_time"] == want["run_time"]
+    assert back["label"] is None and back["performance"] is None and back["methodology"] is None
+    assert back["source"]["population"] is None
+    assert [c.asDict() for c in back["characteristics"]] == [c.asDict() for c in want["characteristics"]]
