@@ -130,7 +130,7 @@ def train_single_tree(train: DataFrame, feature_cols: Sequence[str], max_depth:
 
 
 def save_model(model, path: str) -> str:
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return path
 
 

@@ -1,4 +1,4 @@
-"""Profiles of the scored-pair table: the reference quality report and its variants.
+"""Profiles of the scored-pair table: the standard quality report and its variants.
 
 Every profile is ONE aggregate over the pair table (all characteristics at once,
 partially aggregated on the map side) followed by an unpivot of the few result

@@ -47,6 +47,7 @@ def test_matches_multiclass_metrics(spark, small):
 
 
 def test_missing_feature_policies(spark):
+    # one made-up pair with missing address, seller and interval flag
     df = spark.createDataFrame(
         [(1, None, 0.0, None, 0.5, None, None, 1)],
         "pair_id long, scored_at long, apn_lev_ratio_score double, addr_lev_ratio_score double, "
