@@ -80,3 +80,30 @@ def test_plans_stay_in_the_jvm(spark, tiny):
     for q in queries:
         plan = q(spark, tiny)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan, q.__name__
+
+
+def test_hot_key_holding_a_third_of_rows(spark):
+    import datetime as dt
+
+    from linkqa.operators.versions import latest_by_key
+
+    # made-up scorings: pair 1 is re-scored 600 times, 1200 other pairs once
+    base = dt.datetime(2024, 1, 1)
+    rows = [(1, base + dt.timedelta(minutes=i), f"b{i:04d}", i * 0.001) for i in range(600)]
+    rows += [(100 + i, base, "b0000", 0.0) for i in range(1200)]
+    df = spark.createDataFrame(rows, "pair_id long, scored_at timestamp, batch_id string, score double").repartition(8)
+    cur = {r.pair_id: r for r in latest_by_key(df, ["pair_id"], ["scored_at", "batch_id"]).collect()}
+    assert len(cur) == 1201 and cur[1].batch_id == "b0599"
+
+
+def test_aggregates_combine_before_the_shuffle(spark, tiny):
+    from linkqa.operators.versions import latest_by_key
+    from linkqa.plans import ingest
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    pairs = read_table(spark, tiny, "deed_pairs")
+    assert "partial_max" in plan(latest_by_key(pairs, ["pair_id"], ["scored_at", "batch_id"]))
+    assert "partial_count" in plan(ev.confusion_cells(sp.evaluation_rows(spark, tiny), ["model_run_id"]))
+    assert "partial_min" in plan(ingest.rescored_pairs(spark, tiny))
