@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from linkqa.sources.schemas import TABLES
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+FILE_FORMATS = ("parquet", "orc", "json", "csv", "avro", "text")
+
+
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
 def read_table(
@@ -23,10 +26,15 @@ def read_table(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read table ``name`` below ``root`` with its explicit schema."""
-    reader = spark.read.schema(TABLES[name]).format(fmt).options(**(options or {}))
-    if fmt == "parquet":
-        return reader.load(table_path(root, name))
+    """Read table ``name`` with its explicit schema.
+
+    File formats read ``<root>/<name>.<fmt>``; any other data source (a connector
+    to a table store) is loaded from its ``options`` alone.
+    """
+    options = dict(options or {})
+    reader = spark.read.schema(TABLES[name]).format(fmt).options(**options)
+    if fmt in FILE_FORMATS and "path" not in options:
+        return reader.load(table_path(root, name, fmt))
     return reader.load()
 
 

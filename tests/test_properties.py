@@ -10,6 +10,7 @@ from linkqa.operators.profile import hits, profile
 from linkqa.plans import stored_predictions as sp
 from linkqa.sources.tables import read_table, sql_over
 from linkqa.spec import DEED_MATCH_MODEL, Characteristic
+from tests.oracle import normalized
 
 pairs_of_classes = st.lists(st.tuples(st.sampled_from([0.0, 1.0, 2.0]), st.sampled_from([0.0, 1.0, 2.0])), min_size=1, max_size=40)
 
@@ -107,3 +108,16 @@ def test_aggregates_combine_before_the_shuffle(spark, tiny):
     assert "partial_max" in plan(latest_by_key(pairs, ["pair_id"], ["scored_at", "batch_id"]))
     assert "partial_count" in plan(ev.confusion_cells(sp.evaluation_rows(spark, tiny), ["model_run_id"]))
     assert "partial_min" in plan(ingest.rescored_pairs(spark, tiny))
+
+
+def test_tables_in_other_file_formats(spark, tiny):
+    import tempfile
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pairs = read_table(spark, tiny, "deed_pairs")
+    pairs.write.json(f"{root}/deed_pairs.json")
+    back = read_table(spark, root, "deed_pairs", fmt="json")
+    assert back.schema == pairs.schema
+    assert normalized(map(tuple, back.collect())) == normalized(map(tuple, pairs.collect()))
+    via_options = read_table(spark, "", "deed_pairs", fmt="json", options={"path": f"{root}/deed_pairs.json"})
+    assert via_options.count() == pairs.count()
