@@ -115,7 +115,7 @@ def test_tables_in_other_file_formats(spark, tiny):
 
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     pairs = read_table(spark, tiny, "deed_pairs")
-    pairs.write.json(f"{root}/deed_pairs.json")
+    pairs.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{root}/deed_pairs.json")
     back = read_table(spark, root, "deed_pairs", fmt="json")
     assert back.schema == pairs.schema
     assert normalized(map(tuple, back.collect())) == normalized(map(tuple, pairs.collect()))
