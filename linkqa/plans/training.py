@@ -139,7 +139,7 @@ def fit_forest(
     num_trees: int = 256,
     single_tree: bool = False,
 ) -> TrainedForest:
-    """Train, save, and compile the saved forest into scoring expressions."""
+    """Train and save a forest (or one tree), and build its scorer from the saved nodes."""
     if single_tree:
         model = md.train_single_tree(train, FEATURE_NAMES)
     else:
@@ -155,15 +155,13 @@ def load_scorer(spark: SparkSession, model_path: str, model=None) -> md.ForestSc
 
 
 def match_forest(spark: SparkSession, root: str, single_tree: bool = False):
+    """The match forest trained on decisive keyed-train pairs, saved to a fresh
+    location, and the held-out test rows (with their county)."""
     train, test = decisive_split(spark, root, keep=("pair_id", "scored_at", "county_code"))
     forest = fit_forest(spark, train, fresh_path(spark, "models"), single_tree=single_tree)
     return forest, test
 
 
-def hard_vote_scores(test: DataFrame, scorer: md.ForestScorer) -> DataFrame:
-    return scorer.score(test)
-
-
 def forest_hard_vote_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Held-out pairs scored by majority vote of the 256-tree forest (ties to 0)."""
     forest, test = match_forest(spark, root)
