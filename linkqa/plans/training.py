@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from linkqa.functions.columns import floor_label
 from linkqa.operators import labels as lb
 from linkqa.operators import models as md
-from linkqa.session import fresh_path
-from linkqa.sources.tables import read_table
+from linkqa.session import fresh_path, work_path
+from linkqa.sources.sinks import data_fingerprint, publish_path, saved_model_complete
+from linkqa.sources.tables import read_table, table_path
 from linkqa.spec import DEED_MATCH_MODEL, LinkageSpec
 
 SPEC = DEED_MATCH_MODEL
@@ -155,11 +156,23 @@ def load_scorer(spark: SparkSession, model_path: str, model=None) -> md.ForestSc
 
 
 def match_forest(spark: SparkSession, root: str, single_tree: bool = False):
-    """The match forest trained on decisive keyed-train pairs, saved to a fresh
-    location, and the held-out test rows (with their county)."""
+    """The match forest of the current pair table, and the held-out test rows
+    (with their county).
+
+    The forest is trained once per version of the pair table: it is saved under a
+    fingerprint of the table's files and the training parameters, and later
+    queries over the same data load it instead of training again.  A new forest
+    is written to a fresh folder and renamed into place, so a reader never sees a
+    half-written model."""
     train, test = decisive_split(spark, root, keep=("pair_id", "scored_at", "county_code"))
-    forest = fit_forest(spark, train, fresh_path(spark, "models"), single_tree=single_tree)
-    return forest, test
+    params = f"trees={1 if single_tree else 256};depth=4;bins=32;seed=11;split=0.6;fill=zero"
+    final = work_path(spark, "models", "by_data", data_fingerprint(spark, table_path(root, "deed_pairs"), params))
+    if not saved_model_complete(spark, final):
+        staging = fresh_path(spark, "models", "staging")
+        fit_forest(spark, train, staging, single_tree=single_tree)
+        publish_path(spark, staging, final)
+    model = md.load_forest(final)
+    return TrainedForest(final, model, load_scorer(spark, final, model)), test
 
 
 def forest_hard_vote_predictions(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from linkqa.operators import labels as lb
 from linkqa.operators import models as md
 from linkqa.plans import training as tr
 from linkqa.session import fresh_path
+from linkqa.sources.tables import read_table
 from tests.oracle import assert_matches_sql
 
 CASES = [
@@ -125,3 +126,20 @@ def test_first_by_key_with_many_copies(spark):
     got = sorted((r.pair_id, r.scored_at) for r in lb.first_by_key(df, 10).collect())
     assert got == [(k, k % 3) for k in range(10)]
     assert lb.first_by_key(df, 100).count() == 40
+
+
+def test_forest_is_trained_once_per_data_version(spark, tiny):
+    import os
+    import tempfile
+
+    first, _ = tr.match_forest(spark, tiny)
+    second, _ = tr.match_forest(spark, tiny)
+    assert first.path == second.path
+    tree, _ = tr.match_forest(spark, tiny, single_tree=True)
+    assert tree.path != first.path
+    # a changed pair table is a new data version and gets its own forest
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("deed_pairs", "linkage_specs"):
+        read_table(spark, tiny, name).write.parquet(os.path.join(root, f"{name}.parquet"))
+    other, _ = tr.match_forest(spark, root)
+    assert other.path != first.path
