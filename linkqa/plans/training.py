@@ -167,11 +167,13 @@ def match_forest(spark: SparkSession, root: str, single_tree: bool = False):
     train, test = decisive_split(spark, root, keep=("pair_id", "scored_at", "county_code"))
     params = f"trees={1 if single_tree else 256};depth=4;bins=32;seed=11;split=0.6;fill=zero"
     final = work_path(spark, "models", "by_data", data_fingerprint(spark, table_path(root, "deed_pairs"), params))
-    if not saved_model_complete(spark, final):
+    if saved_model_complete(spark, final):
+        model = md.load_forest(final)
+    else:
         staging = fresh_path(spark, "models", "staging")
-        fit_forest(spark, train, staging, single_tree=single_tree)
+        model = md.train_single_tree(train, FEATURE_NAMES) if single_tree else md.train_forest(train, FEATURE_NAMES)
+        md.save_model(model, staging)
         publish_path(spark, staging, final)
-    model = md.load_forest(final)
     return TrainedForest(final, model, load_scorer(spark, final, model)), test
 
 
