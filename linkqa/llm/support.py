@@ -74,3 +74,11 @@ def running_totals(df: DataFrame, order: list[str], value: str | None = None) ->
     return parts.join(F.broadcast(ranges), "_range").select(
         *df.columns, (F.col("_earlier") + F.col("_within")).alias("before")
     )
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """A column name like ``name`` that ``df`` doesn't have."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
