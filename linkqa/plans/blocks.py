@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkqa.operators import blocks as bk
-from linkqa.operators.sketches import heavy_hitters
-from linkqa.session import fresh_path
-from linkqa.sources.sinks import BUCKET, bucket_of, default_buckets, merge_keyed, read_keyed
+from linkqa.session import fresh_path, stored
+from linkqa.sources.keyed import merge_keyed, read_keyed
 from linkqa.sources.tables import read_table
 
 MEMBER_COLUMNS = [*bk.KEY, "identity_key", "data", "created", "modified"]
@@ -17,18 +16,7 @@ MEMBER_COLUMNS = [*bk.KEY, "identity_key", "data", "created", "modified"]
 def merge_feed(spark: SparkSession, events: DataFrame, table: str) -> None:
     """Merge feed events into the block table at ``table`` (keyed by the three key
     columns; deletes kept as tombstones so late older events cannot revive a key)."""
-    n = default_buckets(spark)
-    merge_keyed(
-        spark,
-        table,
-        events,
-        bk.KEY,
-        initial=lambda e: bk.event_state(e).withColumn(BUCKET, bucket_of(bk.KEY, n)),
-        combine=lambda state, e: bk.merge_state(state.drop(BUCKET), e.drop(BUCKET)).withColumn(
-            BUCKET, bucket_of(bk.KEY, n)
-        ),
-        buckets=n,
-    )
+    merge_keyed(spark, table, events, bk.KEY, initial=bk.event_state, combine=bk.merge_state)
 
 
 def read_members(spark: SparkSession, table: str) -> DataFrame:
@@ -70,13 +58,24 @@ def largest_blocks(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
     )
 
 
+def block_candidate_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of a side-A and a side-B deed that share current blocks, and how many they share."""
+    members = stored(_members(spark, root).select("group_id", "group_type", "entity_id"))
+    src = members.where(F.col("entity_id").startswith("A")).withColumnRenamed("entity_id", "src_deed_key")
+    tgt = members.where(F.col("entity_id").startswith("B-")).withColumnRenamed("entity_id", "tgt_deed_key")
+    pairs = src.join(tgt, ["group_id", "group_type"]).groupBy("src_deed_key", "tgt_deed_key")
+    return pairs.agg(F.count(F.lit(1)).alias("shared_blocks"))
+
+
 def approx_heavy_block_keys(spark: SparkSession, root: str) -> DataFrame:
     """Blocking keys proposing the most candidates, from a one-pass sketch.
 
-    Reports keys with an estimated share of at least 0.125% of all candidates;
-    estimates are at most 0.025% of all rows below the exact count."""
-    hh = heavy_hitters(read_table(spark, root, "candidate_pairs"), "block_key", support=0.00125, k=4000)
-    return hh.select(F.col("value").alias("block_key"), F.col("est").cast("long").alias("est"))
+    Reports keys with an estimated share of at least 0.15% of all candidates. The sketch
+    tracks 10,000 keys, which keeps estimates within 0.03% of all rows of the exact count."""
+    keys = read_table(spark, root, "candidate_pairs").where(F.col("block_key").isNotNull())
+    top = keys.agg(F.expr("approx_top_k(block_key, 1000, 10000)").alias("top"), F.count(F.lit(1)).alias("rows"))
+    found = top.select(F.explode("top").alias("t"), "rows").where(F.col("t.count") >= 0.0015 * F.col("rows"))
+    return found.select(F.col("t.item").alias("block_key"), F.col("t.count").alias("est"))
 
 
 _STATE = """
@@ -124,3 +123,9 @@ SELECT CAST(row_number() OVER (ORDER BY num_records DESC, group_id, group_type)
        group_id, group_type, num_records
 FROM c ORDER BY rank LIMIT 20
 """
+
+BLOCK_CANDIDATE_PAIRS_SQL = _STATE + """
+SELECT a.entity_id AS src_deed_key, b.entity_id AS tgt_deed_key, CAST(count(*) AS BIGINT) AS shared_blocks
+FROM members a JOIN members b USING (group_id, group_type)
+WHERE a.entity_id LIKE 'A%' AND b.entity_id LIKE 'B-%' GROUP BY 1, 2
+"""

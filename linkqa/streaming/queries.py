@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkqa.plans.blocks import read_members
 from linkqa.session import fresh_path
 from linkqa.sources.schemas import DEEDS
-from linkqa.sources.sinks import read_keyed
+from linkqa.sources.keyed import read_keyed
 from linkqa.streaming import streams as st
 
 

@@ -8,6 +8,7 @@ keeps it running.  The matching ``read_*`` function reads the sink.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from linkqa.operators import runlog as rl
 from linkqa.operators.comparison import attach_deeds, missing_side, score_columns
 from linkqa.plans.blocks import merge_feed
 from linkqa.plans.deeds import COMPARED_FIELDS, SCORE_SCHEMA, latest_deeds
-from linkqa.sources.sinks import merge_latest, path_exists, read_keyed
+from linkqa.sources.keyed import merge_latest, read_keyed
 from linkqa.sources.tables import read_table, stream_table
 from linkqa.spec import DEED_MATCH_MODEL
 
@@ -50,17 +51,18 @@ def start_candidate_scoring(
 ) -> StreamingQuery:
     """Score candidates as they land against the deeds current at stream start.
 
-    The current deed versions are written once to ``out/_deeds_*``; each
-    micro-batch overwrites its own ``batch=`` partition of scored pairs and
+    Every start writes the deed versions current then to a folder of its own, so a
+    restart sees corrections and never a copy that an earlier start left unfinished.
+    Each micro-batch overwrites its own ``batch=`` partition of scored pairs and
     orphans, so a replayed batch replaces rather than duplicates its rows."""
-    src_path, tgt_path = f"{out}/_deeds_src", f"{out}/_deeds_tgt"
-    for side, path in (("src_deeds", src_path), ("tgt_deeds", tgt_path)):
-        if not path_exists(spark, path):
-            latest_deeds(read_table(spark, root, side), COMPARED_FIELDS).write.mode("overwrite").parquet(path)
+    copy = f"{out}/_deeds/{uuid.uuid4().hex}"
+    for side in ("src_deeds", "tgt_deeds"):
+        comparable = latest_deeds(read_table(spark, root, side), COMPARED_FIELDS)
+        comparable.write.parquet(f"{copy}/{side}")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        src = spark.read.parquet(src_path)
-        tgt = spark.read.parquet(tgt_path)
+        src = spark.read.parquet(f"{copy}/src_deeds")
+        tgt = spark.read.parquet(f"{copy}/tgt_deeds")
         joined = attach_deeds(batch, src, tgt)
         tagged = score_columns(joined.withColumn("missing", missing_side(joined)), keep=["missing"])
         (
