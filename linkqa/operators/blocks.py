@@ -57,8 +57,13 @@ def current_members(state: DataFrame) -> DataFrame:
 
 
 def is_json_object(data: Column) -> Column:
-    """True for a complete, valid JSON object (NULL data gives NULL)."""
-    return F.json_object_keys(data).isNotNull()
+    """True for a complete JSON object with nothing but white space around it (NULL data gives NULL).
+
+    The parser stops at the end of the first value, so the text is also read inside an
+    array, which must then have one element, and inside an object, which must still close."""
+    alone = F.json_array_length(F.concat(F.lit("["), data, F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"value":'), data, F.lit("}"))).isNotNull()
+    return F.json_object_keys(data).isNotNull() & F.coalesce(alone, F.lit(False)) & closed
 
 
 def payload(data: Column) -> Column:

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkqa.operators.running import running_totals
 from linkqa.functions.columns import safe_div
 
 _G = "_group"
@@ -239,55 +240,34 @@ def roc_auc(
     by: Sequence[str] = (),
     label: str = "label",
     probability: str = "probability",
-    buckets: int = 1024,
 ) -> DataFrame:
     """Exact area under the ROC curve (Mann-Whitney, ties count one half).
 
-    Rows are first reduced to one row per distinct probability with its positive
-    and negative counts.  Negatives ranked below each probability come from a
-    two-level prefix sum: over coarse probability buckets (a small table), then
-    within each bucket.  No window ever holds a whole group.
+    Rows are first reduced to one row per distinct probability with its positive and
+    negative counts.  A running total over these rows, range-partitioned by group and
+    probability, gives the negatives ranked below each, however the scores cluster.
     """
     g = _by(by)
     s = _with_group(scored, by)
-    p = F.col(probability).cast("double")
-    points = s.groupBy(*g, p.alias("p")).agg(
+    points = s.groupBy(*g, F.col(probability).cast("double").alias("p")).agg(
         F.count(F.when(F.col(label) == 1.0, 1)).alias("pos"),
         F.count(F.when(F.col(label) == 0.0, 1)).alias("neg"),
-    ).withColumn("bucket", F.least(F.greatest(F.floor(F.col("p") * buckets), F.lit(0)), F.lit(buckets)))
-    from pyspark.sql import Window as W
-
-    per_bucket = points.groupBy(*g, "bucket").agg(F.sum("neg").alias("bneg"), F.sum("pos").alias("bpos"))
-    below = per_bucket.withColumn(
-        "neg_before_bucket",
-        F.coalesce(
-            F.sum("bneg").over(W.partitionBy(*g).orderBy("bucket").rowsBetween(W.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select(*g, "bucket", "neg_before_bucket")
-    within = points.withColumn(
-        "neg_before_in_bucket",
-        F.coalesce(
-            F.sum("neg").over(W.partitionBy(*g, "bucket").orderBy("p").rowsBetween(W.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
     )
-    scoredpts = within.join(below, [*g, "bucket"])
+    pos, neg, before = F.col("pos").cast("double"), F.col("neg"), F.col("before")
     out = (
-        scoredpts.groupBy(*g)
+        running_totals(points, [*g, "p"], "neg")
+        .groupBy(*g)
         .agg(
             F.sum("pos").alias("positives"),
             F.sum("neg").alias("negatives"),
-            F.sum(
-                F.col("pos").cast("double")
-                * (F.col("neg_before_bucket") + F.col("neg_before_in_bucket") + F.col("neg") * 0.5)
-            ).alias("_u"),
+            # the total goes on across groups: take off what stands before the group
+            (F.sum(pos * (before + neg * 0.5)) - F.min("before") * F.sum(pos)).alias("_u"),
         )
         .where((F.col("positives") > 0) & (F.col("negatives") > 0))
         .select(
             *g,
-            F.col("positives").cast("long").alias("positives"),
-            F.col("negatives").cast("long").alias("negatives"),
+            "positives",
+            "negatives",
             (F.col("_u") / (F.col("positives").cast("double") * F.col("negatives"))).alias("auc"),
         )
     )

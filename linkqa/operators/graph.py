@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkqa.session import materialize
+from linkqa.session import stored
 
 
 def _sym(e: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def _large_star(e: DataFrame) -> DataFrame:
 
     Emits (v, m(u)) with v > u >= m(u): canonical edges, larger node first."""
     s = _sym(e)
-    m = s.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    m = stored(s.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     out = s.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return out.distinct()
 
@@ -34,7 +34,7 @@ def _small_star(o: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the least of them.
 
     Takes and emits canonical edges (larger node first, no repeats)."""
-    m = o.groupBy("u").agg(F.min("v").alias("m"))
+    m = stored(o.groupBy("u").agg(F.min("v").alias("m")))
     spokes = o.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where(F.col("u") != F.col("v"))
     return spokes.unionByName(m.select("u", F.col("m").alias("v"))).distinct()
 
@@ -46,17 +46,17 @@ def _canonical(e: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 200) -> DataFrame:
     """node and component (the least node of its component) for every node on an edge."""
     # the edge list feeds both the node list and the rounds: compute it once
-    edges = materialize(edges.select(F.col(src).alias(src), F.col(dst).alias(dst)))
+    edges = stored(edges.select(F.col(src).alias(src), F.col(dst).alias(dst)))
     nodes = (
         edges.select(F.col(src).alias("node"))
         .unionByName(edges.select(F.col(dst).alias("node")))
         .distinct()
     )
-    e = materialize(
+    e = stored(
         _canonical(edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v")))
     )
     for _ in range(max_rounds):
-        e = materialize(_small_star(_large_star(e)))
+        e = stored(_small_star(stored(_large_star(e))))
         # converged when the edges form disjoint stars: every leaf has exactly one
         # centre and no centre is itself a leaf
         centres = e.select(F.col("v").alias("c")).distinct()

@@ -87,19 +87,17 @@ def feature_array(features: Sequence[Characteristic]) -> Column:
 def first_by_key(df: DataFrame, n: int, keys: Sequence[str] = ("pair_id", "scored_at")) -> DataFrame:
     """The ``n`` distinct rows with the smallest ``keys`` (a repeatable small slice).
 
-    Rows equal in ``keys`` are copies.  A top-``m`` over the raw rows keeps only
-    ``m`` rows per partition (no shuffle of the table); ``m`` starts just above
-    ``n`` and doubles only while copies leave fewer than ``n`` distinct keys.  The
-    chosen slice is checkpointed, so it is not recomputed by later steps.
+    Rows equal in ``keys`` are copies.  The keys alone are made distinct, which combines
+    copies before the shuffle; of them each task keeps ``n``.  The rows of the ``n`` keys
+    are then read in a second scan, and the slice is checkpointed.
     """
     keys = list(keys)
-    m = n + max(16, n // 20)
-    while True:
-        top = materialize(df.orderBy(*keys).limit(m))
-        distinct = top.dropDuplicates(keys)
-        if top.count() < m or distinct.count() >= n:
-            return distinct.orderBy(*keys).limit(n)
-        m *= 2
+    first = df.select(*keys).distinct().orderBy(*keys).limit(n)
+    same = None
+    for k in keys:
+        equal = df[k].eqNullSafe(first[k])
+        same = equal if same is None else same & equal
+    return materialize(df.join(F.broadcast(first), same, "left_semi").dropDuplicates(keys))
 
 
 def keyed_sides(df: DataFrame, key: str = "pair_id", fraction: float = 0.6, seed: int = 11) -> Column:
@@ -112,6 +110,6 @@ def keyed_split(df: DataFrame, key: str = "pair_id", fraction: float = 0.6, seed
     return df.where(flag), df.where(~flag)
 
 
-def random_split(df: DataFrame, weights=(0.6, 0.4), seed: int = 11):
-    """Seeded random split; repeatable for the same data and partitioning."""
-    return df.randomSplit(list(weights), seed)
+def random_sides(fraction: float = 0.6, seed: int = 11) -> Column:
+    """'train' or 'test' at random; repeatable for the same data and partitioning."""
+    return F.when(F.rand(seed) < fraction, "train").otherwise("test")

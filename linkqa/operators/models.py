@@ -1,16 +1,15 @@
 """Match classifiers: logistic regression, random forest and a single tree.
 
 Training uses ``pyspark.ml`` (distributed gradient and histogram aggregation).
-Scoring does not go through the model's vector UDFs: a trained model is turned
-into a plain Spark SQL expression over the feature columns.
 
-* Logistic: ``1 / (1 + exp(-(w . x + b)))``.
-* Trees: every tree becomes a nested ``CASE WHEN feature <= threshold`` over its
-  saved split nodes.  Summing the leaves' class votes gives the hard (majority)
-  vote; averaging the leaves' class-1 shares gives the soft vote.
+* Logistic scoring is a plain SQL expression, ``1 / (1 + exp(-(w . x + b)))``.
+* Tree scoring uses the model's own ``transform``, which gives the leaf that each tree
+  reaches and the averaged class shares (the soft vote).  The hard (majority) vote looks
+  the leaves' classes up in a table built from the saved nodes; its size is bounded by
+  the model (trees x leaves), never by the data.
 
-The expressions run inside whole-stage code generation on the executors.  Their
-size is bounded by the model (trees x nodes), never by the data.
+A model depends on its training rows and parameters only, not on the cluster: see
+:func:`in_fixed_order`.
 """
 
 from __future__ import annotations
@@ -34,21 +33,16 @@ def assemble(df: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(feature_cols), outputCol=FEATURES).transform(df)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give training and scoring at least one partition per core.
+def in_fixed_order(df: DataFrame, rows_per_partition: int = 250_000, least: int = 8) -> DataFrame:
+    """The rows dealt out and sorted by their values, features apart.
 
-    Training makes many passes over its rows and scoring is CPU-heavy, so a single
-    large input file must not become a single task.  Only plans that read files
-    without a shuffle are checked (their partition count is known without running
-    anything); cluster-sized inputs already have enough partitions and pass as they
-    are.
+    Bootstrap samples and split candidates are drawn by partition and row number, so a
+    seed gives the same model only for the same partitions.  Their number follows from
+    the number of rows, never from cores or session settings.
     """
-    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    columns = [c for c in df.columns if c != FEATURES]
+    partitions = max(least, -(-df.count() // rows_per_partition))
+    return df.repartition(partitions, *columns).sortWithinPartitions(*columns)
 
 
 def train_logistic(
@@ -65,7 +59,7 @@ def train_logistic(
         maxIter=100,
         tol=1e-6,
     )
-    return lr.fit(spread(assemble(train, feature_cols)))
+    return lr.fit(in_fixed_order(assemble(train, feature_cols)))
 
 
 def logistic_probability(model: LogisticRegressionModel, feature_cols: Sequence[str]) -> Column:
@@ -116,7 +110,7 @@ def train_forest(
         cacheNodeIds=True,
         maxMemoryInMB=512,
     )
-    data = spread(assemble(train, feature_cols)).persist()
+    data = in_fixed_order(assemble(train, feature_cols)).persist()
     try:
         model = rf.fit(data)
         return (model, data.count()) if _count else model
@@ -144,34 +138,41 @@ def saved_max_depth(spark: SparkSession, model_path: str) -> int:
     return int(meta.select("paramMap.maxDepth").first()[0])
 
 
-def node_table(spark: SparkSession, model_path: str) -> DataFrame:
+def saved_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     """Every split and leaf of a saved forest as rows.
 
-    Columns: tree_id, node_id, depth, is_leaf, feature, threshold, left_child,
-    right_child, prediction (leaves only; split fields NULL there) and
-    class1_share (the leaf's share of class-1 training weight).  Rows with a
-    value ``<= threshold`` go to the left child.
+    Columns: tree_id, node_id, is_leaf, feature, threshold, left_child, right_child,
+    prediction (leaves only; split fields NULL there) and class1_share (the leaf's share
+    of class-1 training weight, 0 if training saw no such class).  Rows with a value
+    ``<= threshold`` go to the left child.
     """
     raw = spark.read.parquet(model_path.rstrip("/") + "/data").select(
         F.col("treeID").alias("tree_id"), "nodeData.*"
     )
     is_leaf = F.col("leftChild") < 0
     stats = F.col("impurityStats")
-    nodes = raw.select(
-        "tree_id",
-        F.col("id").alias("node_id"),
+    return raw.select(
+        F.col("tree_id").cast("int"),
+        F.col("id").cast("int").alias("node_id"),
         is_leaf.alias("is_leaf"),
-        F.when(~is_leaf, F.col("split.featureIndex")).alias("feature"),
-        F.when(~is_leaf, F.col("split.leftCategoriesOrThreshold")[0]).alias("threshold"),
-        F.when(~is_leaf, F.col("leftChild")).alias("left_child"),
-        F.when(~is_leaf, F.col("rightChild")).alias("right_child"),
+        F.when(~is_leaf, F.col("split.featureIndex")).cast("int").alias("feature"),
+        F.when(~is_leaf, F.get("split.leftCategoriesOrThreshold", F.lit(0))).alias("threshold"),
+        F.when(~is_leaf, F.col("leftChild")).cast("int").alias("left_child"),
+        F.when(~is_leaf, F.col("rightChild")).cast("int").alias("right_child"),
         F.when(is_leaf, F.col("prediction")).alias("prediction"),
         F.when(
             is_leaf,
-            F.try_divide(F.coalesce(stats[1], F.lit(0.0)), F.aggregate(stats, F.lit(0.0), lambda a, x: a + x)),
+            F.try_divide(
+                F.coalesce(F.get(stats, F.lit(1)), F.lit(0.0)), F.aggregate(stats, F.lit(0.0), lambda a, x: a + x)
+            ),
         ).alias("class1_share"),
     )
-    # depth: walk down from the roots, one join per level of the model's maximum depth
+
+
+def node_table(spark: SparkSession, model_path: str) -> DataFrame:
+    """:func:`saved_nodes` with each node's depth."""
+    nodes = saved_nodes(spark, model_path)
+    # walk down from the roots, one join per level of the model's maximum depth
     level = nodes.where(F.col("node_id") == 0).select("tree_id", "node_id", F.lit(0).alias("depth"))
     depths = level
     children = nodes.where(~F.col("is_leaf")).select(
@@ -183,16 +184,7 @@ def node_table(spark: SparkSession, model_path: str) -> DataFrame:
         )
         depths = depths.unionByName(level)
     return nodes.join(depths, ["tree_id", "node_id"]).select(
-        F.col("tree_id").cast("int"),
-        F.col("node_id").cast("int"),
-        F.col("depth").cast("int"),
-        "is_leaf",
-        F.col("feature").cast("int"),
-        "threshold",
-        F.col("left_child").cast("int"),
-        F.col("right_child").cast("int"),
-        "prediction",
-        "class1_share",
+        "tree_id", "node_id", "depth", *[c for c in nodes.columns if c not in ("tree_id", "node_id")]
     )
 
 
@@ -239,7 +231,7 @@ class ForestScorer:
         m = self.model.copy()
         m.setFeaturesCol("_features").setLeafCol("_leaf").setProbabilityCol("_prob")
         m.setRawPredictionCol("_raw").setPredictionCol("_pred")
-        assembled = VectorAssembler(inputCols=self.feature_cols, outputCol="_features").transform(spread(df))
+        assembled = VectorAssembler(inputCols=self.feature_cols, outputCol="_features").transform(df)
         lookup = F.array(*[F.array(*[F.lit(c) for c in classes]) for classes in self.leaf_classes])
         leaves = vector_to_array(F.col("_leaf"))
         votes = F.aggregate(
@@ -250,7 +242,7 @@ class ForestScorer:
         out = m.transform(assembled).select(
             *[F.col(c) for c in df.columns],
             votes.cast("int").alias("votes_1"),
-            vector_to_array(F.col("_prob"))[1].alias("probability"),
+            F.coalesce(F.get(vector_to_array(F.col("_prob")), F.lit(1)), F.lit(0.0)).alias("probability"),
         )
         return out.withColumn(
             "prediction", F.when(F.col("votes_1") * 2 > self.num_trees, 1.0).otherwise(0.0)

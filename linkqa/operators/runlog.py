@@ -27,7 +27,8 @@ _RUN_LEVEL = [
 ]
 _PER_LABEL = rf"^(Precision|Recall|FPR|F1-Score)\(({NUM})\) = ({NUM})$"
 _PER_LABEL_NAMES = {"Precision": "precision", "Recall": "recall", "FPR": "fpr", "F1-Score": "f1"}
-MATRIX = rf"^\s*(?:{NUM})(?:\s+(?:{NUM}))*\s*$"
+COUNT = NUM.removesuffix("|NaN")
+MATRIX = rf"^\s*(?:{COUNT})(?:\s+(?:{COUNT}))*\s*$"
 
 
 def log_lines(log: DataFrame) -> DataFrame:

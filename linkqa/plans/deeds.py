@@ -16,9 +16,9 @@ from linkqa.operators.comparison import attach_deeds, date_flags, missing_side,
 from linkqa.operators.graph import connected_components
 from linkqa.operators.versions import latest_by_key
 from linkqa.plans.ingest import current_pairs
-from linkqa.session import fresh_path
+from linkqa.session import fresh_path, stored
 from linkqa.sources.schemas import DEEDS
-from linkqa.sources.sinks import merge_latest, read_keyed
+from linkqa.sources.keyed import merge_latest, read_keyed
 from linkqa.sources.tables import read_table
 
 SCORE_SCHEMA = T.StructType(
@@ -80,9 +80,12 @@ def registry_populations(spark: SparkSession, root: str) -> DataFrame:
     return side("A", "src_deeds").unionByName(side("B", "tgt_deeds"))
 
 
-def joined_candidates(spark: SparkSession, root: str) -> DataFrame:
-    src = latest_deeds(read_table(spark, root, "src_deeds"), COMPARED_FIELDS)
-    tgt = latest_deeds(read_table(spark, root, "tgt_deeds"), COMPARED_FIELDS)
+def joined_candidates(spark: SparkSession, root: str, compared: list[str] = COMPARED_FIELDS) -> DataFrame:
+    """Candidates with the ``compared`` fields of both current deeds.
+
+    The current deeds are stored first, so that adaptive execution can split the join
+    of a deed with very many candidates."""
+    src, tgt = (stored(latest_deeds(read_table(spark, root, t), compared)) for t in ("src_deeds", "tgt_deeds"))
     return attach_deeds(read_table(spark, root, "candidate_pairs"), src, tgt)
 
 
@@ -114,7 +117,7 @@ def candidate_pair_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Candidate pairs that cannot be scored because a deed is missing."""
-    j = joined_candidates(spark, root)
+    j = joined_candidates(spark, root, ["recording_date"])
     return j.select("pair_id", "src_deed_id", "tgt_deed_id", missing_side(j).alias("missing")).where(
         F.col("missing").isNotNull()
     )
@@ -122,7 +125,7 @@ def orphan_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def date_match_flags(spark: SparkSession, root: str) -> DataFrame:
     """Days between the two recording dates of each scorable candidate, and the flags."""
-    j = joined_candidates(spark, root).where(F.col("_has_src") & F.col("_has_tgt"))
+    j = joined_candidates(spark, root, ["recording_date"]).where(F.col("_has_src") & F.col("_has_tgt"))
     days = F.datediff(F.col("date_tgt"), F.col("date_src"))
     interval, exact = date_flags(days)
     return j.select("pair_id", days.alias("days_apart"), interval.alias("date_interval_match"), exact.alias("date_exact_match"))
@@ -155,12 +158,14 @@ def approx_median_price_by_county(spark: SparkSession, root: str, accuracy: int
 
 def parcel_match_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Deed keys linked transitively by identical parcel numbers, as clusters."""
-    cur = current_pairs(read_table(spark, root, "deed_pairs")).where(F.col("apn_lev_ratio_score") == 0)
+    compared = ("pair_id", "scored_at", "batch_id", "apn_lev_ratio_score", "src_deed_key", "tgt_deed_key")
+    cur = current_pairs(read_table(spark, root, "deed_pairs").select(*compared)).where(F.col("apn_lev_ratio_score") == 0)
     edges = cur.select(
         F.concat(F.lit("A:"), "src_deed_key").alias("a"), F.concat(F.lit("B:"), "tgt_deed_key").alias("b")
     )
-    comp = connected_components(edges, "a", "b")
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    # both sides stored: the join of a very large cluster can then be split
+    comp = stored(connected_components(edges, "a", "b"))
+    sizes = stored(comp.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size")))
     return comp.join(sizes, "component").select("node", F.col("component").alias("cluster_id"), "cluster_size")
 
 

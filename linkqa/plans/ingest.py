@@ -16,7 +16,7 @@ from linkqa.functions.columns import batch_date, floor_label, utc_date
 from linkqa.operators.versions import distinct_rows, latest_by_key
 from linkqa.session import fresh_path
 from linkqa.sources.schemas import DEED_PAIRS
-from linkqa.sources.sinks import merge_latest, read_keyed
+from linkqa.sources.keyed import merge_latest, read_keyed
 from linkqa.sources.tables import read_table
 from linkqa.spec import DATE_FLAG_COLUMNS, RATIO_COLUMNS
 
@@ -158,7 +158,8 @@ def match_rate_by_county(spark: SparkSession, root: str) -> DataFrame:
     one-to-many link that a clean linkage should not produce.  Aggregated first
     per (county, deed), so a large county never lands whole in one task.
     """
-    cur = current_pairs(read_table(spark, root, "deed_pairs"))
+    needed = ("pair_id", "scored_at", "batch_id", "county_code", "src_deed_key", "tgt_deed_key", "apn_lev_ratio_score")
+    cur = current_pairs(read_table(spark, root, "deed_pairs").select(*needed))
     matched_tgt = F.when(F.col("apn_lev_ratio_score") == 0, F.col("tgt_deed_key"))
     per_deed = cur.groupBy("county_code", "src_deed_key").agg(
         F.count_distinct(matched_tgt).alias("links")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkqa.functions.columns import is_decisive, month_start, safe_div
@@ -43,18 +43,21 @@ def profile_by_county(spark: SparkSession, root: str) -> DataFrame:
     return out.drop("hit_score", "mean")
 
 
-def build_profile_report(pairs: DataFrame, spec, run_time: dt.datetime | None = None) -> DataFrame:
+def build_profile_report(
+    pairs: DataFrame,
+    spec,
+    run_time: dt.datetime | None = None,
+    source: Column | None = None,
+    target: Column | None = None,
+) -> DataFrame:
     """The nested report of a profile run, with its ``run_id``; one scan of ``pairs``.
 
-    When no instant is supplied the report is stamped with the table's latest
-    scoring time, so profiling unchanged data reproduces the same report (and the
-    same run id, which replaces rather than duplicates it in the store).
-    """
-    extra = [F.max("scored_at").alias("_asof")] if run_time is None else []
-    wide = prof.profile_aggregate(pairs, spec.characteristics, extra=extra)
-    t = F.col("_asof") if run_time is None else F.lit(run_time)
+    ``run_time`` is the run's single instant, by default the time now.  ``source`` and
+    ``target`` replace the bare side names, to state populations."""
+    t = F.lit(run_time or dt.datetime.now(dt.timezone.utc))
+    wide = prof.profile_aggregate(pairs, spec.characteristics)
     chars = prof.characteristic_structs(wide, spec.characteristics)
-    cols = report_columns(spec, t, chars, performance_struct(None))
+    cols = report_columns(spec, t, chars, performance_struct(None), source=source, target=target)
     return wide.select(*cols, run_id_for(spec, t).alias("run_id"))
 
 
@@ -68,8 +71,8 @@ def profile_report_job(
     spec = _spec(spark, root, PROFILE_SPEC)
     report = materialize(build_profile_report(read_table(spark, root, "deed_pairs"), spec, run_time))
     publish_reports(report, report_store)
-    run_ids = [r["run_id"] for r in report.select("run_id").collect()]
-    return read_reports(spark, report_store).where(F.col("run_id").isin(run_ids))
+    run_id = report.first()["run_id"]
+    return read_reports(spark, report_store).where(F.col("run_id") == run_id)
 
 
 def score_profile_report(spark: SparkSession, root: str) -> DataFrame:
@@ -195,6 +198,32 @@ def label_balance_by_county(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+SWEEP_COLUMNS = ("addr_lev_ratio_score", "buyer_lev_ratio_score", "seller_lev_ratio_score")
+SWEEP_THRESHOLDS = tuple(i / 20 for i in range(21))
+
+
+def score_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of the parcel match when a ratio below a threshold counts as a hit.
+
+    All thresholds are counted in one aggregate. Threshold 0 is the exact hit."""
+    apn = F.col("apn_lev_ratio_score")
+    rows = read_table(spark, root, "deed_pairs").where(is_decisive(apn))
+    cases = [(c, t, F.col(c) < t if t else F.col(c) == 0) for c in SWEEP_COLUMNS for t in SWEEP_THRESHOLDS]
+    counts = [F.count_if(hit & (apn == 0)).alias(f"tp{i}") for i, (_, _, hit) in enumerate(cases)]
+    counts += [F.count_if(hit).alias(f"hits{i}") for i, (_, _, hit) in enumerate(cases)]
+    wide = rows.agg(F.count_if(apn == 0).alias("matches"), *counts)
+    table = F.array(
+        *[
+            F.struct(F.lit(c).alias("name"), F.lit(t).alias("threshold"), F.col(f"hits{i}").alias("hits"), F.col(f"tp{i}").alias("tp"))
+            for i, (c, t, _) in enumerate(cases)
+        ]
+    )
+    return wide.select("matches", F.inline(table)).select(
+        "name", "threshold", "hits", "tp",
+        safe_div(F.col("tp"), F.col("hits")).alias("precision"), safe_div(F.col("tp"), F.col("matches")).alias("recall"),
+    )
+
+
 def sampled_score_profile(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 11) -> DataFrame:
     """A cheap profile of the ratio columns from a Bernoulli sample of the pairs."""
     pairs = read_table(spark, root, "deed_pairs").sample(withReplacement=False, fraction=fraction, seed=seed)
@@ -260,8 +289,9 @@ BATCH_SCORE_PROFILE_SQL = (
     + ")"
 )
 
+# all columns but the run's instant
 REPORT_SINK_ROUNDTRIP_SQL = (
-    "SELECT s.spec_name AS name, s.version, (SELECT max(scored_at) FROM deed_pairs) AS run_time, "
+    "SELECT s.spec_name AS name, s.version, "
     "p.name AS characteristic, p.sample, p.hits, p.avg, p.min, p.max, p.stddev FROM (\n"
     + "\nUNION ALL\n".join(_profile_select(Characteristic(c, 0.0)) for c in RATIO_COLUMNS)
     + ") p JOIN linkage_specs s ON s.characteristic = p.name AND s.spec_name = 'deed_score_profile'"
@@ -324,3 +354,17 @@ SELECT county_code, CAST(count(*) AS BIGINT) AS pairs,
          / nullif(count(*) FILTER (WHERE apn_lev_ratio_score IN (0, 1)), 0) AS match_share
 FROM deed_pairs GROUP BY county_code
 """
+
+SCORE_THRESHOLD_SWEEP_SQL = (
+    "WITH d AS (SELECT * FROM deed_pairs WHERE apn_lev_ratio_score IN (0, 1)),\nv AS (\n"
+    + "\nUNION ALL\n".join(f"SELECT '{c}' AS name, apn_lev_ratio_score = 0 AS match, {c} AS x FROM d" for c in SWEEP_COLUMNS)
+    + """)
+SELECT name, t / 20 AS threshold, CAST(count(*) FILTER (WHERE hit) AS BIGINT) AS hits,
+       CAST(count(*) FILTER (WHERE hit AND match) AS BIGINT) AS tp,
+       count(*) FILTER (WHERE hit AND match) / nullif(count(*) FILTER (WHERE hit), 0) AS precision,
+       count(*) FILTER (WHERE hit AND match) / nullif(count(*) FILTER (WHERE match), 0) AS recall
+FROM (SELECT *, coalesce(NOT isnan(x) AND CASE WHEN t = 0 THEN x = 0 ELSE x < t / 20 END, false) AS hit
+      FROM v, range(21) AS r(t))
+GROUP BY name, t
+"""
+)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkqa.session import materialize
+from linkqa.session import materialize, stored
 from linkqa.functions.columns import is_decisive
 from linkqa.operators import evaluation as ev
 from linkqa.operators.versions import distinct_rows, latest_by_key
@@ -108,6 +108,45 @@ def roc_auc_by_run(spark: SparkSession, root: str) -> DataFrame:
     return ev.roc_auc(rows, RUN)
 
 
+def paired_run_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """For every two runs, on the pairs both predicted: both right, one right, or none."""
+    labelled = read_table(spark, root, "match_predictions").where(F.col("label").isNotNull())
+    verdicts = stored(
+        latest_by_key(labelled.drop("probability"), ["model_run_id", "pair_id"], ["scored_at"]).select(
+            "model_run_id", "pair_id", "label", (F.col("label") == F.col("prediction")).alias("right")
+        )
+    )
+    a, b = (verdicts.select("pair_id", *[F.col(c).alias(f"{c}_{x}") for c in ("model_run_id", "label", "right")]) for x in "ab")
+    both = a.join(b, "pair_id").where("model_run_id_a < model_run_id_b")
+    agree, a_right, b_right = F.col("label_a") == F.col("label_b"), F.col("right_a"), F.col("right_b")
+    return both.groupBy(F.col("model_run_id_a").alias("run_a"), F.col("model_run_id_b").alias("run_b")).agg(
+        F.count(F.lit(1)).alias("common"),
+        F.count_if(~agree).alias("label_conflicts"),
+        F.count_if(agree & a_right & b_right).alias("both_right"),
+        F.count_if(agree & a_right & ~b_right).alias("only_a_right"),
+        F.count_if(agree & ~a_right & b_right).alias("only_b_right"),
+        F.count_if(agree & ~a_right & ~b_right).alias("both_wrong"),
+    )
+
+
+def model_drift_by_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the newest forest run per load batch, beside that on all earlier batches."""
+    rows = evaluation_rows(spark, root)
+    serving = rows.where(F.col("model_run_id").startswith("rf_")).agg(F.max("model_run_id")).first()[0]
+    pairs = read_table(spark, root, "deed_pairs").select("pair_id", "scored_at", "batch_id")
+    batches = latest_by_key(pairs, ["pair_id"], ["scored_at", "batch_id"]).select("pair_id", "batch_id")
+    counts = (
+        rows.where(F.col("model_run_id") == F.lit(serving)).join(batches, "pair_id", "left").groupBy("batch_id")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == F.col("prediction")).alias("correct"))
+    )
+    # one row a load batch
+    earlier = Window.partitionBy(F.col("batch_id").isNull()).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select(
+        "batch_id", "rows", "correct", (F.col("correct") / F.col("rows")).alias("accuracy"),
+        (F.sum("correct").over(earlier) / F.sum("rows").over(earlier)).alias("prior_accuracy"),
+    )
+
+
 def run_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Runs ranked by accuracy (ties share a rank), with weighted F1 and model kind.
 
@@ -306,3 +345,33 @@ SELECT model_run_id, pair_id, label,
 FROM j
 WHERE NOT known OR current_label IS NULL OR current_label <> label
 """
+
+PAIRED_RUN_COMPARISON_SQL = """
+WITH v AS (
+  SELECT model_run_id AS run, pair_id, label, label = prediction AS ok FROM match_predictions WHERE label IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY model_run_id, pair_id ORDER BY scored_at DESC) = 1
+)
+SELECT a.run AS run_a, b.run AS run_b, CAST(count(*) AS BIGINT) AS common,
+       CAST(count(*) FILTER (WHERE a.label <> b.label) AS BIGINT) AS label_conflicts,
+       CAST(count(*) FILTER (WHERE a.label = b.label AND a.ok AND b.ok) AS BIGINT) AS both_right,
+       CAST(count(*) FILTER (WHERE a.label = b.label AND a.ok AND NOT b.ok) AS BIGINT) AS only_a_right,
+       CAST(count(*) FILTER (WHERE a.label = b.label AND NOT a.ok AND b.ok) AS BIGINT) AS only_b_right,
+       CAST(count(*) FILTER (WHERE a.label = b.label AND NOT a.ok AND NOT b.ok) AS BIGINT) AS both_wrong
+FROM v a JOIN v b ON a.pair_id = b.pair_id AND a.run < b.run GROUP BY 1, 2
+"""
+
+MODEL_DRIFT_BY_BATCH_SQL = """
+WITH r AS (
+  SELECT DISTINCT ON (pair_id, scored_at) pair_id, label = prediction AS ok FROM match_predictions
+  WHERE label IS NOT NULL AND model_run_id =
+    (SELECT max(model_run_id) FROM match_predictions WHERE model_run_id LIKE 'rf\\_%' ESCAPE '\\' AND label IS NOT NULL)
+), b AS (
+  SELECT pair_id, batch_id FROM deed_pairs
+  QUALIFY row_number() OVER (PARTITION BY pair_id ORDER BY scored_at DESC, batch_id DESC) = 1
+), c AS (
+  SELECT batch_id, count(*) AS n, count(*) FILTER (WHERE ok) AS correct FROM r LEFT JOIN b USING (pair_id) GROUP BY 1
+)
+SELECT batch_id, CAST(n AS BIGINT) AS rows, CAST(correct AS BIGINT) AS correct, correct / n AS accuracy,
+       (SELECT sum(e.correct) / sum(e.n) FROM c e WHERE e.batch_id < c.batch_id) AS prior_accuracy
+FROM c
+"""

@@ -13,12 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkqa.functions.columns import floor_label
+from linkqa.functions.columns import floor_label, is_decisive
 from linkqa.operators import labels as lb
 from linkqa.operators import models as md
-from linkqa.session import fresh_path, work_path
-from linkqa.sources.sinks import data_fingerprint, publish_path, saved_model_complete
-from linkqa.sources.tables import read_table, table_path
+from linkqa.session import fresh_path
+from linkqa.sources.tables import read_table
 from linkqa.spec import DEED_MATCH_MODEL, LinkageSpec
 
 SPEC = DEED_MATCH_MODEL
@@ -78,12 +77,11 @@ def keyed_train_test_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def random_train_test_split(spark: SparkSession, root: str) -> DataFrame:
-    """Sizes of a seeded random 60/40 split of the decisive examples."""
-    ex = lb.decisive_examples(read_table(spark, root, "deed_pairs"), SPEC.label, SPEC.features)
-    train, test = lb.random_split(ex, (0.6, 0.4), 11)
-    return train.select(F.lit("train").alias("side")).unionByName(
-        test.select(F.lit("test").alias("side"))
-    ).groupBy("side").agg(F.count(F.lit(1)).alias("rows"))
+    """Sizes of a seeded random 60/40 split of the decisive examples, counted in one scan."""
+    pairs = read_table(spark, root, "deed_pairs").where(is_decisive(F.col(SPEC.label.name)))
+    counts = pairs.select(lb.random_sides().alias("side")).groupBy("side").count()
+    sides = spark.createDataFrame([("train",), ("test",)], "side string")
+    return sides.join(counts, "side", "left").select("side", F.coalesce("count", F.lit(0)).alias("rows"))
 
 
 def decisive_split(spark: SparkSession, root: str, spec: LinkageSpec = SPEC, keep=("pair_id", "scored_at")):
@@ -139,12 +137,13 @@ def fit_forest(
     model_path: str,
     num_trees: int = 256,
     single_tree: bool = False,
+    max_depth: int = 4,
 ) -> TrainedForest:
     """Train and save a forest (or one tree), and build its scorer from the saved nodes."""
     if single_tree:
-        model = md.train_single_tree(train, FEATURE_NAMES)
+        model = md.train_single_tree(train, FEATURE_NAMES, max_depth)
     else:
-        model = md.train_forest(train, FEATURE_NAMES, num_trees=num_trees)
+        model = md.train_forest(train, FEATURE_NAMES, num_trees=num_trees, max_depth=max_depth)
     md.save_model(model, model_path)
     return TrainedForest(model_path, model, load_scorer(spark, model_path, model))
 
@@ -152,40 +151,30 @@ def fit_forest(
 def load_scorer(spark: SparkSession, model_path: str, model=None) -> md.ForestScorer:
     """A scorer for the forest saved at ``model_path``."""
     model = model if model is not None else md.load_forest(model_path)
-    return md.ForestScorer(model, md.node_table(spark, model_path), FEATURE_NAMES)
+    return md.ForestScorer(model, md.saved_nodes(spark, model_path), FEATURE_NAMES)
 
 
-def match_forest(spark: SparkSession, root: str, single_tree: bool = False):
-    """The match forest of the current pair table, and the held-out test rows
-    (with their county).
+def match_forest(spark: SparkSession, root: str, model_path: str | None = None, single_tree: bool = False):
+    """The match forest and the held-out test rows (with their county).
 
-    The forest is trained once per version of the pair table: it is saved under a
-    fingerprint of the table's files and the training parameters, and later
-    queries over the same data load it instead of training again.  A new forest
-    is written to a fresh folder and renamed into place, so a reader never sees a
-    half-written model."""
+    Trains and saves a forest on the current pair table, or loads the one saved at
+    ``model_path``."""
     train, test = decisive_split(spark, root, keep=("pair_id", "scored_at", "county_code"))
-    params = f"trees={1 if single_tree else 256};depth=4;bins=32;seed=11;split=0.6;fill=zero"
-    final = work_path(spark, "models", "by_data", data_fingerprint(spark, table_path(root, "deed_pairs"), params))
-    if saved_model_complete(spark, final):
-        model = md.load_forest(final)
-    else:
-        staging = fresh_path(spark, "models", "staging")
-        model = md.train_single_tree(train, FEATURE_NAMES) if single_tree else md.train_forest(train, FEATURE_NAMES)
-        md.save_model(model, staging)
-        publish_path(spark, staging, final)
-    return TrainedForest(final, model, load_scorer(spark, final, model)), test
+    if model_path:
+        model = md.load_forest(model_path)
+        return TrainedForest(model_path, model, load_scorer(spark, model_path, model)), test
+    return fit_forest(spark, train.drop("county_code"), fresh_path(spark, "models"), single_tree=single_tree), test
 
 
-def forest_hard_vote_predictions(spark: SparkSession, root: str) -> DataFrame:
+def forest_hard_vote_predictions(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Held-out pairs scored by majority vote of the 256-tree forest (ties to 0)."""
-    forest, test = match_forest(spark, root)
+    forest, test = match_forest(spark, root, model_path)
     return forest.scorer.score(test).select("pair_id", "scored_at", "label", "votes_1", "prediction")
 
 
-def forest_soft_vote_predictions(spark: SparkSession, root: str) -> DataFrame:
+def forest_soft_vote_predictions(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Held-out pairs scored by the forest's averaged class-1 probability."""
-    forest, test = match_forest(spark, root)
+    forest, test = match_forest(spark, root, model_path)
     return forest.scorer.score(test).select(
         "pair_id", "scored_at", "label", "probability",
         F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0).alias("prediction"),
@@ -198,9 +187,9 @@ def single_tree_predictions(spark: SparkSession, root: str) -> DataFrame:
     return forest.scorer.score(test).select("pair_id", "scored_at", "label", "prediction")
 
 
-def forest_node_table(spark: SparkSession, root: str) -> DataFrame:
+def forest_node_table(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Every split and leaf of the trained match forest."""
-    forest, _ = match_forest(spark, root)
+    forest, _ = match_forest(spark, root, model_path)
     return md.node_table(spark, forest.path).drop("class1_share")
 
 
@@ -210,15 +199,15 @@ def rescore_with_saved_forest(spark: SparkSession, pairs: DataFrame, model_path:
     return load_scorer(spark, model_path).score(ex).select("pair_id", "scored_at", "label", "prediction")
 
 
-def saved_model_rescoring(spark: SparkSession, root: str) -> DataFrame:
+def saved_model_rescoring(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Train and save the forest, then load it and score every decisive pair."""
-    forest, _ = match_forest(spark, root)
+    forest, _ = match_forest(spark, root, model_path)
     return rescore_with_saved_forest(spark, read_table(spark, root, "deed_pairs"), forest.path)
 
 
-def forest_evaluation_by_county(spark: SparkSession, root: str) -> DataFrame:
+def forest_evaluation_by_county(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Test accuracy and error of the forest per county."""
-    forest, test = match_forest(spark, root)
+    forest, test = match_forest(spark, root, model_path)
     scored = forest.scorer.score(test)
     return scored.groupBy("county_code").agg(
         F.count(F.lit(1)).alias("test_rows"),
@@ -239,9 +228,9 @@ def tree_descriptions(model) -> list[tuple[int, str]]:
     return out
 
 
-def forest_debug_text(spark: SparkSession, root: str) -> DataFrame:
+def forest_debug_text(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """The trained forest's printed description, one row per tree."""
-    forest, _ = match_forest(spark, root)
+    forest, _ = match_forest(spark, root, model_path)
     return spark.createDataFrame(tree_descriptions(forest.model), "tree_id int, description string")
 
 

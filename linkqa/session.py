@@ -53,3 +53,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as a new table below the shared folder and read it back.
+
+    Like :func:`materialize`, for intermediate results that grow with the data: the
+    files are columnar, and a later join reads them through a plain shuffle, which
+    adaptive execution can split when one key holds many rows.
+    """
+    path = fresh_path(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -98,3 +98,24 @@ def test_consistency_checks_fire_on_made_up_contradictions(spark):
     assert set(got) == {"error_plus_accuracy", "weighted_recall", "matrix_accuracy"}
     assert got["weighted_recall"] == "0.7 vs 0.8"
     assert got["matrix_accuracy"] == "0.875 vs 0.8"
+
+
+def test_only_one_complete_object_is_a_payload(spark):
+    from linkqa.operators.blocks import payload_problem
+
+    cases = {
+        '{"apn":"1"}': None, ' {"apn":"1"} ': None, '{"apn":"1"} x': "invalid_json", '{"apn":"1"}{"apn":"2"}': "invalid_json",
+        '{"apn":"1"},{"apn":"2"}': "invalid_json", '{"apn":"1"}] x': "invalid_json", '{"apn":"1"': "invalid_json", "[1]": "invalid_json",
+        '{"apn":null}': "no_apn", '{"merged":true}': "no_apn", None: "missing", "": "invalid_json",
+    }
+    rows = spark.createDataFrame([(d,) for d in cases], "data string")
+    assert {r[0]: r[1] for r in rows.select("data", payload_problem(rows["data"])).collect()} == cases
+
+
+def test_matrix_with_nan_is_no_matrix(spark):
+    from linkqa.operators import runlog as rl
+
+    lines = spark.createDataFrame(
+        [("a", 1, 1, "3 NaN\n1 2"), ("b", 1, 1, "3 1\n1 2")], "name string, run_ms long, dateTimeMillis long, message string"
+    )
+    assert {r.name for r in rl.matrix_cells(lines).collect()} == {"b"}

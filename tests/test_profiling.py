@@ -10,7 +10,7 @@ CASES = [
     (pr.score_profile, pr.SCORE_PROFILE_SQL),
     (pr.profile_by_county, pr.PROFILE_BY_COUNTY_SQL),
     (pr.batch_score_profile, pr.BATCH_SCORE_PROFILE_SQL),
-    (pr.report_sink_roundtrip, pr.REPORT_SINK_ROUNDTRIP_SQL),
+    (lambda spark, root: pr.report_sink_roundtrip(spark, root).drop("run_time"), pr.REPORT_SINK_ROUNDTRIP_SQL),
     (pr.score_histogram, pr.SCORE_HISTOGRAM_SQL),
     (pr.score_drift_by_month, pr.SCORE_DRIFT_BY_MONTH_SQL),
     (pr.score_distribution_by_label, pr.SCORE_DISTRIBUTION_BY_LABEL_SQL),
@@ -123,3 +123,32 @@ def test_json_report_store_round_trip(spark, odd):
     assert back["label"] is None and back["performance"] is None and back["methodology"] is None
     assert back["source"]["population"] is None
     assert [c.asDict() for c in back["characteristics"]] == [c.asDict() for c in want["characteristics"]]
+
+
+def test_every_run_gives_a_report(spark, tiny):
+    from linkqa.sources.schemas import TABLES
+
+    store, root = fresh_path(spark, "reports-test"), fresh_path(spark, "tables-test")
+    for _ in range(2):
+        assert pr.profile_report_job(spark, tiny, store).count() == 1
+    times = [r.run_time for r in pr.read_reports(spark, store).collect()]
+    assert len(set(times)) == 2
+    # a table without rows is reported, too
+    spark.createDataFrame([], TABLES["deed_pairs"]).write.parquet(f"{root}/deed_pairs.parquet")
+    spark.read.parquet(f"{tiny}/linkage_specs.parquet").write.parquet(f"{root}/linkage_specs.parquet")
+    assert [c["sample"] for c in pr.profile_report_job(spark, root, store).first()["characteristics"]] == [0] * 4
+
+
+def test_run_ids_differ_when_clocks_go_back(spark):
+    from pyspark.sql import functions as F
+
+    from linkqa.operators.report import run_id_for
+    from linkqa.spec import DEED_MATCH_MODEL
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        hours = spark.sql("SELECT timestamp_seconds(1762072200 + 3600 * id) t FROM range(3)")  # 2025-11-02 01:30 comes twice
+        assert hours.select(run_id_for(DEED_MATCH_MODEL, F.col("t"))).distinct().count() == 3
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

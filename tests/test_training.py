@@ -78,7 +78,7 @@ def test_forest_votes_match_independent_walk(spark, tiny):
     for t in by_tree.values():
         assert max(n["depth"] for n in t.values()) <= 4
         leaves = sum(n["is_leaf"] for n in t.values())
-        assert leaves == len(t) - (len(t) - leaves)  # every split has two children
+        assert len(t) == 2 * leaves - 1  # every split has two children
         assert all(n["left_child"] in t and n["right_child"] in t for n in t.values() if not n["is_leaf"])
     scored = forest.scorer.score(test).collect()
     for r in scored:
@@ -128,18 +128,67 @@ def test_first_by_key_with_many_copies(spark):
     assert lb.first_by_key(df, 100).count() == 40
 
 
-def test_forest_is_trained_once_per_data_version(spark, tiny):
-    import os
-    import tempfile
-
-    first, _ = tr.match_forest(spark, tiny)
-    second, _ = tr.match_forest(spark, tiny)
-    assert first.path == second.path
-    tree, _ = tr.match_forest(spark, tiny, single_tree=True)
-    assert tree.path != first.path
-    # a changed pair table is a new data version and gets its own forest
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for name in ("deed_pairs", "linkage_specs"):
-        read_table(spark, tiny, name).write.parquet(os.path.join(root, f"{name}.parquet"))
-    other, _ = tr.match_forest(spark, root)
-    assert other.path != first.path
+def test_forest_does_not_depend_on_partitions(spark, tiny):
+    train, test = tr.decisive_split(spark, tiny)
+    before, votes = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for parts in (2, 9):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            forest = tr.fit_forest(spark, train.repartition(parts), fresh_path(spark, "models-test"), num_trees=24)
+            votes.append(sorted(forest.scorer.score(test).select("pair_id", "scored_at", "votes_1").collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert votes[0] == votes[1]
+
+
+def test_queries_use_the_model_they_are_given(spark, tiny):
+    train, _ = tr.decisive_split(spark, tiny)
+    path = fresh_path(spark, "models-test")
+    tr.fit_forest(spark, train, path, num_trees=5)
+    assert {r.tree_id for r in tr.forest_node_table(spark, tiny, path).select("tree_id").distinct().collect()} == set(range(5))
+    assert tr.forest_debug_text(spark, tiny, path).count() == 5
+    assert max(r.votes_1 for r in tr.forest_hard_vote_predictions(spark, tiny, path).collect()) <= 5
+
+
+def test_training_rows_of_one_class(spark):
+    rows = [(i, 0.0, float(i % 2), 0.5, 0.5, 0.0, 1.0) for i in range(12)]
+    df = spark.createDataFrame(rows, "pair_id long, label double, " + ", ".join(f"{c} double" for c in tr.FEATURE_NAMES))
+    path = fresh_path(spark, "models-test")
+    forest = tr.fit_forest(spark, df, path, single_tree=True)
+    assert {(r.prediction, r.probability) for r in forest.scorer.score(df).collect()} == {(0.0, 0.0)}
+    assert [(r.depth, r.is_leaf, r.class1_share) for r in md.node_table(spark, path).collect()] == [(0, True, 0.0)]
+
+
+def test_logistic_coefficients_minimise_log_loss(spark, small):
+    """Against Newton's method on the same training rows."""
+    import numpy as np
+
+    train, _ = tr.decisive_split(spark, small)
+    data = np.array([[r.label, *[r[c] for c in tr.FEATURE_NAMES]] for r in train.collect()])
+    y, x, w = data[:, 0], data[:, 1:], np.zeros(len(tr.FEATURE_NAMES))
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-x @ w))
+        w += np.linalg.lstsq((x.T * (p * (1 - p))) @ x, x.T @ (y - p), rcond=None)[0]
+
+    def loss(w):
+        return np.mean(np.logaddexp(0, -(2 * y - 1) * (x @ w)))
+
+    rows = {r.feature: r.coefficient for r in tr.logistic_coefficients(spark, small).collect()}
+    got = np.array([rows[c] for c in tr.FEATURE_NAMES])
+    assert loss(got) <= loss(w) + 1e-5
+    scored = {(r.pair_id, r.scored_at): r.match_probability for r in tr.match_probabilities(spark, small).collect()}
+    some = train.limit(50).collect()
+    for r in some:
+        want = 1 / (1 + np.exp(-got @ np.array([r[c] for c in tr.FEATURE_NAMES])))
+        assert abs(scored[(r.pair_id, r.scored_at)] - want) < 1e-9
+
+
+def test_county_evaluation_adds_up(spark, tiny):
+    train, _ = tr.decisive_split(spark, tiny)
+    path = fresh_path(spark, "models-test")
+    tr.fit_forest(spark, train, path, num_trees=9)
+    counties = tr.forest_evaluation_by_county(spark, tiny, path).collect()
+    rows = tr.forest_hard_vote_predictions(spark, tiny, path).collect()
+    assert sum(c.test_rows for c in counties) == len(rows)
+    assert round(sum(c.accuracy * c.test_rows for c in counties)) == sum(r.label == r.prediction for r in rows)
+    assert all(abs(c.accuracy + c.test_error - 1) < 1e-12 for c in counties)
