@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkqa.llm.support import WORD, running_totals, stored, table, unused
+from linkqa.llm.support import WORD, table, unused
+from linkqa.operators.running import running_totals
+from linkqa.session import stored
 
 #: No source is repeated more often than this.
 MOST_COPIES = 3

@@ -25,7 +25,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkqa.llm.support import stored, table, unused, utf8
+from linkqa.llm.support import table, unused, utf8
+from linkqa.session import stored
 
 #: Words in a passage.
 LENGTH = 50

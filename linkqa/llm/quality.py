@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkqa.llm.passages import run_hashes, word_hashes
-from linkqa.llm.support import stored, table, unused
+from linkqa.llm.support import table, unused
+from linkqa.session import stored
 
 WHITE, SYMBOLS = " \t\n\v\f\r", "#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -18,7 +18,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkqa.llm.support import running_totals, stored, table, unused
+from linkqa.llm.support import table, unused
+from linkqa.operators.running import running_totals
+from linkqa.session import stored
 
 SHARDS = 16
 #: Rounds end earlier if no document moves. A link with a large part of all documents fills

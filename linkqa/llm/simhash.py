@@ -25,8 +25,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkqa.llm.support import stored, table, utf8
+from linkqa.llm.support import table, unused, utf8
 from linkqa.operators.graph import connected_components
+from linkqa.session import stored
 
 SHINGLE_WORDS = 4
 MOST_BITS = 4
@@ -153,3 +154,15 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document's fingerprint (16 hexadecimal digits) and group of near-duplicates."""
     found = near_duplicates(stored(fingerprints(table(spark, root, "documents"))))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose id is the least of their group of near-duplicates, unchanged.
+
+    Of rows that share an id, one stays. Rows without an id all stay: no group can name them.
+    """
+    first = unused(docs, "first")
+    groups = near_duplicates(stored(fingerprints(docs, id_col=id_col, text_col=text_col)))
+    firsts = groups.where("doc_id = component_id").select(F.col("doc_id").alias(first)).distinct()
+    named = docs.join(firsts, F.col(id_col).cast("long") == F.col(first), "left_semi").dropDuplicates([id_col])
+    return named.unionByName(docs.where(F.col(id_col).isNull()))

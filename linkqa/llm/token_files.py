@@ -34,8 +34,9 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkqa.llm.support import running_totals, stored, table, tokenizer_file
-from linkqa.session import fresh_path
+from linkqa.llm.support import table, tokenizer_file
+from linkqa.operators.running import running_totals
+from linkqa.session import fresh_path, stored
 
 MAGIC = b"TOKDAC01"
 RANK_BITS = 512
