@@ -3,9 +3,12 @@
 Alternating large-star / small-star rounds (Kiveris, Lattanzi, Mirrokni, Rastogi,
 Vassilvitskii: "Connected Components in MapReduce and Beyond", SoCC 2014).  Each
 round is a few grouped aggregates and joins over the edge list; the number of
-rounds grows with log^2 of the component size, not with its diameter.  Every
-round's edges are checkpointed to the shared checkpoint folder, which cuts the
-lineage and lets a lost executor recompute only the current round.
+rounds grows with log^2 of the component size, not with its diameter.
+
+Every round's edges are written to the shared folder, which cuts the lineage and lets a
+lost executor recompute only the current round.  So are the minima that the edges are
+joined with: adaptive execution splits the join of a hub, a node with very many edges,
+only if both sides come straight from stored rows.
 """
 
 from __future__ import annotations
