@@ -78,3 +78,15 @@ def test_repeated_and_missing_ids(repeated_docs):
 
 def test_empty(no_docs):
     assert found(no_docs) == {}
+
+
+def test_one_document_of_each_group_stays(odd_docs, repeated_docs, no_docs):
+    groups = expected(odd_docs.select("doc_id", "text").collect())
+    kept = simhash.keep_one(odd_docs)
+    assert kept.columns == odd_docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({g for _, g in groups.values()})
+    # copies of a row become one; rows without an id all stay
+    ids = [r.doc_id for r in simhash.keep_one(repeated_docs).collect()]
+    named = [i for i in ids if i is not None]
+    assert len(named) == len(set(named)) and ids.count(None) == repeated_docs.where("doc_id is null").count()
+    assert simhash.keep_one(no_docs).isEmpty()
