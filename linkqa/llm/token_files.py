@@ -176,7 +176,7 @@ def write_token_files(
 ) -> None:
     """Encode whole texts and write them as token files below ``path``.
 
-    Files follow each other in ascending document id, by name and within. ``end_id`` is
+    Files hold ranges of ascending document ids. ``end_id`` is
     appended to each document. A null text is empty; rows without an id have no place in the
     order and are refused with an error. A repeated id gives one entry for each row. An empty
     table gives no token file.
@@ -238,8 +238,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     docs = files.mapInArrow(read, "file string, doc_id long, within long, n_tokens long, ids_crc32 long")
     docs = stored(docs)
-    sizes = docs.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
-    starts = running_totals(sizes, ["file"], "tokens").select("file", F.col("before").alias("first"))
+    sizes = docs.groupBy("file").agg(F.min("doc_id").alias("least"), F.sum("n_tokens").alias("tokens"))
+    starts = running_totals(sizes, ["least", "file"], "tokens").select("file", F.col("before").alias("first"))
     return docs.join(starts, "file").select(
         "doc_id", (F.col("first") + F.col("within")).alias("start"), "n_tokens", "ids_crc32"
     )
