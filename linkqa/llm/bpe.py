@@ -23,7 +23,7 @@ import re
 import zlib
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -48,7 +48,7 @@ _PARTS = "part long, block long, bucket int, doc_ids array<long>, sizes binary,
 
 def _packed(values: np.ndarray) -> bytes:
     """Small numbers, compressed: first all lowest bytes, then all second bytes, and so on."""
-    return zstandard.compress(np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zstandard.compress(np.ascontiguousarray(values, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 3)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
@@ -70,10 +70,28 @@ def _gathered(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
     return flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(total)]
 
 
-def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+#: Tokens that are put together before they are passed on.
+PASSED_ON = 1_000_000
+
+#: Makes result rows from document ids and the token ids of each.
+Finish = Callable[[list, list[np.ndarray]], pa.RecordBatch]
+
+
+def _as_arrays(doc_ids: list, ids: list[np.ndarray]) -> pa.RecordBatch:
+    offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
+    values = pa.array(np.concatenate([*ids, np.zeros(0, "<u4")]).view(np.int32))
+    return pa.RecordBatch.from_pydict({"doc_id": pa.array(doc_ids, pa.int64()), "ids": pa.ListArray.from_arrays(offsets, values)})
+
+
+def encode(
+    docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text",
+    finish: Finish = _as_arrays, schema: str = "doc_id long, ids array<int>",
+) -> DataFrame:
     """doc_id and ids (array<int>) of every row, as the library encodes the whole text without
     special tokens of its own. A null text is empty and gives an empty array; rows with equal or
-    missing ids are encoded like others."""
+    missing ids are encoded like others. ``finish`` and ``schema`` make other results of the ids
+    where they arise.
+    """
     buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +103,18 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
                 words = WORD.findall(text.as_py() or "")
                 places.extend(map(listed.__getitem__, words))
                 sizes.append(len(words))
-            words = [w.encode() for w in listed]
+            words = list(listed)
+            del listed
+            # the most frequent words get the smallest numbers; words that stand once follow in the
+            # order of the text, so their places all have one number, which compresses better
+            places = np.frombuffer(places, np.uint32)
+            parts = range(0, len(places), PASSED_ON)
+            often = sum((np.bincount(places[i : i + PASSED_ON], minlength=len(words)) for i in parts), np.zeros(len(words), np.int64))
+            by_count, once = np.argsort(-often, kind="stable"), int((often > 1).sum())
+            number = np.empty(len(words), np.uint32)
+            number[by_count] = np.minimum(np.arange(len(words)), once)
+            places = number[places]
+            words = [words[i].encode() for i in by_count.tolist()]
             bucket = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % buckets
             order = np.argsort(bucket, kind="stable")
             cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=buckets))
@@ -93,7 +122,7 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
                 own = BETWEEN.join([words[i] for i in order[s:e].tolist()])
                 n = int(bucket[order[s]])
                 yield _row(n, block, n, None, None, None, zstandard.compress(own, 3))
-            yield _row(block, block, -1, b.column(0).to_pylist(), _packed(np.array(sizes)), _packed(np.array(places)), _packed(bucket))
+            yield _row(block, block, -1, b.column(0).to_pylist(), _packed(np.array([once, *sizes])), _packed(places), _packed(bucket))
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
@@ -102,23 +131,25 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
         tokenizer.no_truncation()
         tokenizer.no_padding()
         known: dict[bytes, array] = {}
-        for b in batches:
-            for r in b.to_pylist():
-                if r["bucket"] < 0:
-                    yield _row(*r.values())
-                    continue
-                words = zstandard.decompress(r["words"]).split(BETWEEN)
-                new = [w for w in words if w not in known]
-                found = tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                known.update((w, array("I", e.ids)) for w, e in zip(new, found))
-                ids = array("I")
-                for w in words:
-                    ids.extend(known[w])
-                sizes = np.fromiter((len(known[w]) for w in words), np.uint32, len(words))
-                yield _row(r["part"], r["block"], r["bucket"], None, _packed(sizes), None, _packed(np.array(ids)))
-
-    def put_back(block: pa.Table) -> pa.Table:
-        rows = {r["bucket"]: r for r in block.to_pylist()}
+        for row in (b.slice(i, 1) for b in batches for i in range(b.num_rows)):
+            if row["bucket"][0].as_py() < 0:
+                yield row
+                continue
+            r = row.to_pylist()[0]
+            words = zstandard.decompress(r["words"]).split(BETWEEN)
+            new = [w for w in words if w not in known]
+            for i in range(0, len(new), 1000):
+                some = new[i : i + 1000]
+                found = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+                known.update((w, array("I", e.ids)) for w, e in zip(some, found))
+            ids = array("I")
+            for w in words:
+                ids.extend(known[w])
+            sizes = np.fromiter((len(known[w]) for w in words), np.uint32, len(words))
+            yield _row(r["part"], r["block"], r["bucket"], None, _packed(sizes), None, _packed(np.array(ids)))
+
+    def put_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = {r["bucket"]: r for b in batches for r in b.to_pylist()}
         texts = rows.pop(-1)
         bucket = _unpacked(texts["words"])
         size, start, flat, held = np.zeros(len(bucket), np.int64), np.zeros(len(bucket), np.int64), [], 0
@@ -130,16 +161,26 @@ def encode(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_co
             size[own], start[own] = sizes, held + np.cumsum(sizes) - sizes
             held += len(flat[-1])
         ids = np.concatenate([*flat, np.zeros(0, "<u4")])
-        places, ends = _unpacked(texts["places"]), np.cumsum(_unpacked(texts["sizes"]), dtype=np.int64)
-        out = [_gathered(ids, start[p], size[p]) for p in np.split(places, ends[:-1])] if len(ends) else []
-        offsets = np.concatenate([[0], np.cumsum([len(o) for o in out])]).astype(np.int32)
-        values = pa.array(np.concatenate([*out, np.zeros(0, "<u4")]).view(np.int32))
-        return pa.table({"doc_id": pa.array(texts["doc_ids"], pa.int64()), "ids": pa.ListArray.from_arrays(offsets, values)})
+        once, *words = _unpacked(texts["sizes"]).tolist()
+        places = _unpacked(texts["places"])
+        alone = places == once
+        places[alone] = once + np.arange(alone.sum(), dtype=np.uint32)
+
+        at, names, found, tokens = 0, [], [], 0
+        for doc_id, n in zip(texts["doc_ids"], words):
+            own = places[at : at + n]
+            names.append(doc_id)
+            found.append(_gathered(ids, start[own], size[own]))
+            at, tokens = at + n, tokens + len(found[-1])
+            if tokens >= PASSED_ON:
+                yield finish(names, found)
+                names, found, tokens = [], [], 0
+        yield finish(names, found)
 
     parts = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(split, _PARTS)
     return (
         parts.repartition("part").mapInArrow(encode_words, _PARTS)
-        .groupBy("block").applyInArrow(put_back, "doc_id long, ids array<int>")
+        .groupBy("block").applyInArrow(put_back, schema)
     )
 
 
@@ -161,11 +202,13 @@ def pieces(tokenizer_json: str) -> list[bytes]:
 
 def decoded(ids: np.ndarray, table: np.ndarray) -> bytes:
     """UTF-8 of the text; bytes that are no UTF-8 become U+FFFD, as in the library."""
-    return b"".join(table[ids].tolist()).decode("utf-8", "replace").encode()
+    known = ids[(ids >= 0) & (ids < len(table))]
+    return b"".join(table[known].tolist()).decode("utf-8", "replace").encode()
 
 
 def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
-    """doc_id and text for doc_id and ids; the vocabulary goes to every task."""
+    """doc_id and text for doc_id and ids, by a join of ids with pieces on the map side: the
+    vocabulary, whose size is fixed, goes to every task. Ids that it doesn't have give no text."""
     vocabulary = pieces(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,17 +225,16 @@ def document_round_trip(spark: SparkSession, root: str, tokenizers: str | None =
     tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizers)
     vocabulary = pieces(tokenizer)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests(doc_ids: list, ids: list[np.ndarray]) -> pa.RecordBatch:
         table = np.array(vocabulary, object)
-        for b in batches:
-            ids = [np.ascontiguousarray(x.values.to_numpy(), "<i4") for x in b.column(1)]
-            columns = [
-                b.column(0), pa.array([len(x) for x in ids], pa.int64()),
-                pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
-                pa.array([hashlib.sha256(decoded(x, table)).hexdigest() for x in ids], pa.string()),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return encode(table(spark, root, "documents"), tokenizer).mapInArrow(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+        columns = {
+            "doc_id": pa.array(doc_ids, pa.int64()), "n_tokens": pa.array([len(x) for x in ids], pa.int64()),
+            "ids_sha256": pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string()),
+            "decoded_sha256": pa.array([hashlib.sha256(decoded(x, table)).hexdigest() for x in ids], pa.string()),
+        }
+        return pa.RecordBatch.from_pydict(columns)
+
+    return encode(
+        table(spark, root, "documents"), tokenizer, finish=digests,
+        schema="doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string",
     )

@@ -41,6 +41,7 @@ def test_every_id_decodes_as_in_the_library(tokenizer, library):
     pieces = np.array(bpe.pieces(tokenizer), object)
     for i in range(len(pieces)):
         assert bpe.decoded(np.array([i]), pieces).decode() == library.decode([i], skip_special_tokens=False)
+    assert bpe.decoded(np.array([64, len(pieces) + 5, -1, 65]), pieces).decode() == library.decode([64, 65])
     cut = library.encode("é\U0001f600 ü").ids
     for s in range(len(cut)):
         for e in range(s, len(cut) + 1):
