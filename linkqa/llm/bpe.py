@@ -19,11 +19,13 @@ tokenizers start a new token at the latest where white space begins.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import zlib
 from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -70,6 +72,18 @@ def _gathered(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nda
     return flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(total)]
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(tokenizer_json: str):
+    """The tokenizer, which a Python worker keeps from task to task. It uses one thread, as a task does."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 #: Tokens that are put together before they are passed on.
 PASSED_ON = 1_000_000
 
@@ -125,11 +139,7 @@ def encode(
             yield _row(block, block, -1, b.column(0).to_pylist(), _packed(np.array([once, *sizes])), _packed(places), _packed(bucket))
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+        tokenizer = _tokenizer(tokenizer_json)
         known: dict[bytes, array] = {}
         for row in (b.slice(i, 1) for b in batches for i in range(b.num_rows)):
             if row["bucket"][0].as_py() < 0:
