@@ -4,8 +4,8 @@ Five counts describe a text. Two plain rules reject texts that are very short or
 themselves. The others are judged by four transformed statistics whose usual values are
 learnt for each language and source with a minimum covariance determinant (Rousseeuw and
 Van Driessen, "A fast algorithm for the minimum covariance determinant estimator", 1999):
-mean and covariance of the three quarters of the texts that lie closest together, so that
-junk doesn't shift what counts as usual. A text is rejected if its Mahalanobis distance from
+mean and covariance of the half of the texts that lies closest together, so that junk
+doesn't shift what counts as usual, even if two fifths of a source are junk. A text is rejected if its Mahalanobis distance from
 the mean is too large.
 
 The estimate starts from medians and is improved by concentration steps; each step is two
@@ -34,7 +34,7 @@ FEWEST_WORDS, MOST_REPEATED, REPEAT = 10, 20, 5
 LEAST_SPREAD = (0.05, 0.1, 0.5, 0.15)
 #: Share of a group's texts that the estimate rests on, and the factor by which the covariance
 #: of the central share of a four-dimensional normal distribution falls short of the whole's.
-CENTRAL, CONSISTENCY = 0.75, 1.486
+CENTRAL, CONSISTENCY = 0.5, 2.11
 STEPS = 6
 #: Groups with fewer texts are judged with their language, or else with all texts.
 SMALLEST_GROUP = 100

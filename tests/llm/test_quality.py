@@ -37,6 +37,23 @@ def test_outliers_go_and_usual_texts_stay(spark):
     assert {r.doc_id for r in quality.keep_good(docs).collect()} == {i for i in range(900) if i % 5}
 
 
+def prose(rnd, n, symbols=0.0):
+    """Invented texts; ``symbols``: about how many symbols a word has."""
+    texts = []
+    for _ in range(n):
+        words = ["".join(rnd.choices("abcdefgh", k=rnd.randint(2, 8))) for _ in range(rnd.randint(40, 300))]
+        share = symbols * rnd.uniform(0.7, 1.3)
+        texts.append(" ".join(w + "#" * (int(share) + (rnd.random() < share % 1)) for w in words))
+    return texts
+
+
+def test_junk_goes_where_it_is_two_fifths_of_a_source(spark):
+    rnd = random.Random(5)
+    texts = prose(rnd, 360) + prose(rnd, 240, symbols=3)
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality.keep_good(docs).collect()} == set(range(360))
+
+
 def test_corpus(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     rows = {r.doc_id: r for r in quality.document_quality(spark, small).collect()}
