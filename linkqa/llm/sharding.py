@@ -4,7 +4,8 @@ Documents that share a link value (equal texts, say) should lie in one shard. Li
 start dealt out evenly and then move, in rounds, towards the shard that most of their
 neighbours are in (after Ugander and Backstrom, "Balanced label propagation for partitioning
 massive graphs", 2013). A shard takes no more documents than it has free places or gives away
-in exchange; those that gain most go first. Documents without a neighbour fill the places that are left, so that the
+in exchange; those that gain most go first. A group that is split between a full shard and
+others meets in a shard with room for all of it. Documents without a neighbour fill the places that are left, so that the
 sizes of the shards differ by one row at most, whatever the links.
 
 A link's members meet only in counts by shard, so its size doesn't matter. The driver sees a
@@ -50,19 +51,30 @@ def _quotas(wanted: list[int], free: list[int]) -> list[int]:
 
 def _round(members: DataFrame, state: DataFrame, free: list[int], full_too: bool) -> tuple[DataFrame, bool]:
     """Let documents move once. ``full_too``: they may ask for shards without a free place, where
-    they are exchanged for others."""
+    they are exchanged for others. Otherwise they leave a full shard, which their neighbours
+    elsewhere can't enter, if another has room for all of them."""
     shards = len(free)
     each = range(shards)
     tally = stored(
         members.join(state, "row").groupBy("link").agg(F.array(*(F.count_if(F.col("shard") == s) for s in each)).alias("near"))
     )
     votes = members.join(tally, "link").groupBy("row").agg(F.array(*(F.sum(F.col("near")[s]) for s in each)).alias("near"))
+    here = F.col("near")[F.col("shard")]
+    group = F.aggregate("near", F.lit(0).cast("long"), lambda a, b: a + b)
+    leaves = F.lit(not full_too) & (_numbers(free)[F.col("shard")] <= 0) & (here < group) & (group <= max(free))
+
+    def open_to(s: int) -> Column:
+        """Whether a document may choose shard ``s``."""
+        if full_too:
+            return F.lit(True)
+        return F.when(leaves, group <= free[s]).otherwise(F.lit(free[s] > 0) | (F.col("shard") == s))
+
     # equal votes: neighbours agree on a shard, for they have the same home
     choice = F.array_max(
         F.array(
             *(
                 F.struct(
-                    F.when(F.lit(full_too or free[s] > 0) | (F.col("shard") == s), F.col("near")[s]).otherwise(-1).alias("votes"),
+                    F.when(open_to(s), F.col("near")[s]).otherwise(-1).alias("votes"),
                     F.pmod(F.col("home") + s, F.lit(shards)).alias("turn"), F.lit(s).alias("shard"),
                 )
                 for s in each
@@ -73,7 +85,7 @@ def _round(members: DataFrame, state: DataFrame, free: list[int], full_too: bool
         state.join(votes, "row").withColumn("choice", choice).where("choice.shard != shard")
         .select(
             (F.col("shard") * shards + F.col("choice.shard")).alias("way"),
-            (F.col("near")[F.col("shard")] - F.col("choice.votes")).alias("loss"), "home", "row",
+            (here - F.col("choice.votes")).alias("loss"), "home", "row",
         )
     )
     ranked = stored(running_totals(moves, ["way", "loss", "home", "row"]))

@@ -1,3 +1,4 @@
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -35,6 +36,19 @@ def test_large_group_fills_few_shards(spark):
     assert len({r.shard for r in rows if r.id < 130}) == 3
 
 
+def test_small_groups_stay_together_beside_a_large_one(spark):
+    """One group fills a shard and part of another; 100 pairs have room beside it."""
+    links = ["hot"] * 250 + [str(i // 2) for i in range(200)] + [None] * 150
+    random.Random(4).shuffle(links)
+    docs = spark.createDataFrame([(i, [x]) for i, x in enumerate(links)], "id long, links array<string>")
+    rows = sharding.assign_shards(docs, "links", shards=3, rounds=4).collect()
+    check_slots([(r.shard, r.slot) for r in rows], 3)
+    groups = defaultdict(set)
+    for r in rows:
+        groups[links[r.id]].add(r.shard)
+    assert sum(len(s) > 1 for link, s in groups.items() if link not in ("hot", None)) <= 1
+
+
 def test_chain_is_cut_less_than_at_random(spark):
     docs = spark.range(300).selectExpr("id", "array(id div 3, (id + 1) div 3 + 1000) links")
     rows = {r.id: r.shard for r in sharding.assign_shards(docs, "links", shards=4).collect()}
