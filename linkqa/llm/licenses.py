@@ -1,15 +1,15 @@
 """Licence notices in texts, by likeness to templates.
 
-A text's lines, its paragraphs and the text as a whole are normalised to lower-case words and
-compared with licence templates by the Dice coefficient of their sets of word bigrams: twice the
-number in common, divided by the sum of both numbers. That can only reach the least likeness if
-the sizes are alike, so only templates within size bounds are compared.
+Every stretch of a text's words is compared with licence templates by the Dice coefficient of
+their sets of word bigrams: twice the number in common, divided by the sum of both numbers. The
+words that tell licences apart (name, version, variant) must agree as well. Only texts that have
+one of a template's rarest bigrams can be like it, so most texts are passed over quickly.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -53,38 +53,96 @@ TEMPLATES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 ]
 
-_WORD, _PARAGRAPH = re.compile(rb"[^\W_]+|[\x80-\xff]+"), re.compile(rb"\n[ \t\r]*\n")
+_WORD, _ZERO = re.compile(rb"\d+(?:\.\d+)*|[^\W\d_]+|[\x80-\xff]+"), re.compile(rb"(?<=\d)\.0(?![\d.]*\d)")
 
+#: Words that tell licences apart, with what they stand for. A number counts after one of them
+#: or of _VERSION, or before "clause".
+_MARKS = {
+    b"mit": "mit", b"isc": "isc", b"bsd": "bsd", b"apache": "apache", b"mozilla": "mpl", b"mpl": "mpl", b"gnu": "gnu",
+    b"lesser": "lesser", b"affero": "affero", b"cc": "cc", b"creative": "cc", b"sa": "sa", b"sharealike": "sa", b"alike": "sa",
+    b"nc": "nc", b"noncommercial": "nc", b"commercial": "nc", b"nd": "nd", b"noderivatives": "nd", b"noderivs": "nd",
+    b"derivatives": "nd", b"endorse": "endorse", b"later": "later", b"under": "under",
+}
+_VERSION = {b"version", b"v", b"license", b"licence", b"by", b"attribution"}
 
-def bigrams(text: bytes) -> set[tuple[bytes, bytes]]:
-    """Pairs of neighbouring words, without case and punctuation."""
-    words = _WORD.findall(text.lower())
-    return set(zip(words, words[1:]))
 
+def words(text: bytes) -> list[bytes]:
+    """Lower-case words and version numbers; 2.0 is 2."""
+    return _WORD.findall(_ZERO.sub(b"", text.lower()))
 
-class Templates:
-    def __init__(self, templates: list[tuple[str, str]], least: float = LEAST_LIKENESS):
-        self._least = least
-        self._templates = [(name, bigrams(text.encode())) for name, text in templates]
-        # 2 * smaller / (smaller + larger) is the most that two sizes allow
-        self._by_size: dict[int, list] = defaultdict(list)
-        for name, pairs in self._templates:
-            n = len(pairs)
-            for size in range(1, int(n * (2 - least) / least) + 2):
-                if 2 * min(n, size) >= least * (n + size):
-                    self._by_size[size].append((name, pairs))
 
-    def best(self, part: bytes) -> tuple[float, str] | None:
-        """The likeness and name of the template most like a part of a text; of equals the first name."""
-        own = bigrams(part)
-        found = [(2 * len(own & pairs) / (len(own) + len(pairs)), name) for name, pairs in self._by_size.get(len(own), ())]
-        found = [x for x in found if x[0] >= self._least]
-        return min(found, key=lambda x: (-x[0], x[1])) if found else None
+def marks(part: list[bytes], after: list[bytes] = []) -> set[str]:
+    """What names the licence, its version and variant in some words. Of the words ``after``
+    them only "or (any) later" counts."""
+    found = {_MARKS[w] for w in part if w in _MARKS}
+    for before, word, then in zip([b"", *part], part, [*part[1:], b""]):
+        if word[:1].isdigit() and (before in _MARKS or before in _VERSION or then == b"clause"):
+            found.add(word.decode())
+        if word == b"library" and before == b"gnu":
+            found.add("lesser")
+    if after[:1] == [b"or"] and b"later" in after:
+        found.add("later")
+    return found
 
 
-def parts(text: bytes) -> set[bytes]:
-    """The different lines, paragraphs and the whole of a text."""
-    return {*text.split(b"\n"), *_PARAGRAPH.split(text), text}
+class Templates:
+    def __init__(self, templates: list[tuple[str, str]], least: float = LEAST_LIKENESS):
+        self._least = least
+        self._templates = []
+        for name, text in dict.fromkeys(templates):
+            own = words(text.encode())
+            self._templates.append((name, set(zip(own, own[1:])), marks(own)))
+        often = Counter(p for _, pairs, _ in self._templates for p in pairs)
+        # a part that is like enough lacks so few bigrams that it has one of these
+        self._rare: dict[tuple[bytes, bytes], list[int]] = defaultdict(list)
+        for k, (_, pairs, _) in enumerate(self._templates):
+            lacks = int(len(pairs) * (2 - 2 * least) / (2 - least) + 1e-9)
+            for p in sorted(pairs, key=lambda p: (often[p], -len(p[0] + p[1]), p))[: lacks + 1]:
+                self._rare[p].append(k)
+        self._rare_pairs = set(self._rare)
+
+    def find(self, text: bytes) -> dict[str, float]:
+        """The licences that a text names, with the likeness of the part most like each."""
+        own = words(text)
+        grams = list(zip(own, own[1:]))
+        different = set(grams)
+        near = {k for p in different & self._rare_pairs for k in self._rare[p]}
+        matches = [m for k in near for m in self._matches(k, own, grams)]
+        found: dict[str, float] = {}
+        taken: list[tuple[int, int, str]] = []
+        # where parts overlap, the one that explains most words names the licence
+        for common, score, name, start, end in sorted(matches, key=lambda m: (-m[0], -m[1], m[2:])):
+            if all(name == other or end < first or last < start for first, last, other in taken):
+                taken.append((start, end, name))
+                found[name] = max(score, found.get(name, 0.0))
+        return found
+
+    def _matches(self, k: int, own: list[bytes], grams: list[tuple[bytes, bytes]]) -> list[tuple[int, float, str, int, int]]:
+        """The parts of a text that are like a template and agree in what tells licences apart."""
+        name, pairs, wanted = self._templates[k]
+        if len(pairs.intersection(grams)) < self._least / (2 - self._least) * len(pairs) - 1e-9:
+            return []
+        most = len(pairs) * (2 - self._least) / self._least
+        likely = []
+        for start in (i for i, p in enumerate(grams) if p in pairs):
+            seen, common = set(), 0
+            for end in range(start, min(len(grams), start + 2 * int(most) + 2)):
+                p = grams[end]
+                if p not in seen:
+                    seen.add(p)
+                    common += p in pairs
+                    if len(seen) > most:
+                        break
+                    score = 2 * common / (len(pairs) + len(seen))
+                    if p in pairs and score >= self._least:
+                        likely.append((common, score, name, start, end))
+        chosen, used = [], bytearray(len(grams))
+        for m in sorted(likely, key=lambda m: (-m[1], m[3])):
+            start, end = m[3], m[4]
+            if not (used[start] or used[end]) and marks(own[start : end + 2], own[end + 2 : end + 9]) == wanted:
+                used[start : end + 1] = b"\1" * (end + 1 - start)
+                chosen.append(m)
+        return chosen
 
 
 def find_licenses(
@@ -102,9 +160,7 @@ def find_licenses(
         for b in batches:
             rows, names, scores = [], [], []
             for i, text in enumerate(utf8(b.column(1))):
-                best: dict[str, float] = {}
-                for score, name in filter(None, map(known.best, parts(text))):
-                    best[name] = max(score, best.get(name, 0.0))
+                best = known.find(text)
                 for name in sorted(best):
                     rows.append(i)
                     names.append(name)

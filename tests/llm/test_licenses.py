@@ -4,22 +4,22 @@ from linkqa.llm import licenses
 
 
 def words(text):
-    return re.findall(r"[a-z0-9]+", text.lower())
+    return re.findall(r"[0-9]+(?:\.[0-9]+)*|[a-z]+", re.sub(r"([0-9])\.0\b", r"\1", text.lower()))
 
 
 def likeness(a, b):
-    a, b = (set(zip(w, w[1:])) for w in (words(a), words(b)))
+    a, b = (set(zip(w, w[1:])) for w in (a, b))
     return 2 * len(a & b) / (len(a) + len(b)) if a or b else 0.0
 
 
-def expected(text):
-    """Every line, paragraph and the whole against every template, without size bounds."""
-    found = {}
-    for part in {*text.split("\n"), *re.split(r"\n[ \t\r]*\n", text), text}:
-        score, _, name = max(((likeness(part, t), [-ord(c) for c in n], n) for n, t in licenses.TEMPLATES))
-        if score >= licenses.LEAST_LIKENESS:
-            found[name] = max(score, found.get(name, 0))
-    return found
+def expected(text, name):
+    """The likeness of the part most like a licence's templates, of all parts with the same version."""
+    own, best = words(text), 0.0
+    for template in (words(t) for n, t in licenses.TEMPLATES if n == name):
+        version = {w for w in template if w[0].isdigit()}
+        parts = (own[i:j] for i in range(len(own)) for j in range(i + 2, len(own) + 1))
+        best = max([best, *(likeness(part, template) for part in parts if version <= set(part))])
+    return best
 
 
 def found(df):
@@ -36,8 +36,18 @@ def test_templates_and_changed_notices(spark):
     texts += ["", "the the the", "RELEASED under -- the MIT license!\nLicensed under CC BY-SA 4.0"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = found(licenses.find_licenses(df))
-    assert all(got.get(i, {}) == expected(t) for i, t in enumerate(texts))
-    assert all(name in got[i] for i, (name, _) in enumerate(licenses.TEMPLATES))
+    assert all(score == expected(t, n) for i, t in enumerate(texts) if len(t) < 130 for n, score in got.get(i, {}).items())
+    assert all(got[i] == {name: 1.0} for i, (name, _) in enumerate(licenses.TEMPLATES))
+    first = 2 * len(licenses.TEMPLATES)
+    assert all(got[first + i] == {name: 1.0} for i, (name, _) in enumerate(licenses.TEMPLATES[:9]))
+    assert [set(got.get(len(texts) - 3 + i, {})) for i in range(3)] == [set(), set(), {"MIT", "CC-BY-SA-4.0"}]
+
+
+def test_notices_within_lines_and_comments():
+    known = licenses.Templates(licenses.TEMPLATES)
+    assert known.find(b"Please send us patches. Released under the MIT License. See the website for more.") == {"MIT": 1.0}
+    mit = next(t for n, t in licenses.TEMPLATES if n == "MIT" and t.startswith("Permission"))
+    assert known.find(("/*\n * Copyright\n *\n * " + mit.replace("\n", "\n * ") + "\n *\n * No warranty.\n */").encode()) == {"MIT": 1.0}
 
 
 def test_corpus(spark, small):
