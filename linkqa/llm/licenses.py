@@ -20,8 +20,34 @@ from linkqa.llm.support import table, utf8
 
 LEAST_LIKENESS = 0.8
 
-#: Notices by which a text names its licence, and licence texts that are short enough to be
-#: quoted whole.
+_GNU = [
+    ("GPL", "General", "2.0"), ("GPL", "General", "3.0"), ("LGPL", "Library General", "2.0"), ("LGPL", "Lesser General", "2.1"),
+    ("LGPL", "Lesser General", "3.0"), ("AGPL", "Affero General", "3.0"),
+]
+_NAMED = [
+    ("MIT", "MIT License"), ("ISC", "ISC License"), ("BSD", "BSD License"), ("BSD-2-Clause", "BSD 2-Clause License"),
+    ("BSD-3-Clause", "BSD 3-Clause License"), ("Apache-2.0", "Apache License, Version 2.0"),
+    ("MPL-2.0", "Mozilla Public License, Version 2.0"),
+    *((f"{short}-{v}", f"GNU {kind} Public License, version {v}") for short, kind, v in _GNU),
+    *((f"{short}-{v}-or-later", f"GNU {kind} Public License, version {v} or later") for short, kind, v in _GNU),
+]
+_NOTICES = ["Released under the {}.", "Licensed under the {}.", "This project is licensed under the terms of the {}."]
+_GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public
+    License as published by the Free Software Foundation, either version {} of the License"""
+_CC = [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]
+_CC_VERSIONS = [("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")]
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+    following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
+    conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
+    list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+    distribution."""
+
+#: Notices by which a text names its licence, licence texts that are short enough to be quoted
+#: whole, and the headings of long ones.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
@@ -51,6 +77,23 @@ TEMPLATES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
+    ("BSD-2-Clause", _BSD),
+    ("BSD-3-Clause", _BSD + """ Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+        or promote products derived from this software without specific prior written permission."""),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    *((name, notice.format(title)) for name, title in _NAMED for notice in _NOTICES),
+    *((f"{short}-{v}", _GNU_NOTICE.format(kind, v)) for short, kind, v in _GNU),
+    *((f"{short}-{v}-or-later", _GNU_NOTICE.format(kind, v) + ", or (at your option) any later version.") for short, kind, v in _GNU),
+    *((f"CC-{short}-{v}", f"Licensed under CC {short} {v}.") for short, _ in _CC for v, _ in _CC_VERSIONS),
+    *(
+        (f"CC-{short}-{v}", f"This work is licensed under a Creative Commons {title} {v} {area} License.")
+        for short, title in _CC for v, area in _CC_VERSIONS
+    ),
 ]
 
 _WORD, _ZERO = re.compile(rb"\d+(?:\.\d+)*|[^\W\d_]+|[\x80-\xff]+"), re.compile(rb"(?<=\d)\.0(?![\d.]*\d)")

@@ -50,6 +50,23 @@ def test_notices_within_lines_and_comments():
     assert known.find(("/*\n * Copyright\n *\n * " + mit.replace("\n", "\n * ") + "\n *\n * No warranty.\n */").encode()) == {"MIT": 1.0}
 
 
+def test_neighbouring_licenses_are_told_apart():
+    gnu = """This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as
+        published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."""
+    cc = "This work is licensed under a Creative Commons Attribution-{} 4.0 International License."
+    notices = {
+        gnu.format("library", "Lesser General", "3"): "LGPL-3.0-or-later",
+        gnu.format("library", "Lesser General", "2.1"): "LGPL-2.1-or-later",
+        gnu.format("program", "Affero General", "3"): "AGPL-3.0-or-later",
+        gnu.format("program", "General", "2"): "GPL-2.0-or-later",
+        cc.format("ShareAlike"): "CC-BY-SA-4.0",
+        cc.format("NoDerivatives"): "CC-BY-ND-4.0",
+        "It is licensed under the terms of the BSD license.": "BSD",
+    }
+    known = licenses.Templates(licenses.TEMPLATES)
+    assert {t: list(known.find(t.encode())) for t in notices} == {t: [name] for t, name in notices.items()}
+
+
 def test_corpus(spark, small):
     got = found(licenses.document_licenses(spark, small))
     for doc_id, text in spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect():
