@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: One word: a run of characters other than the six ASCII white-space characters.
 #: ``bytes.split()`` without an argument cuts UTF-8 text at the same characters.
@@ -27,6 +28,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+#: Vectors are compared in whole steps of 1/STEPS.
+STEPS = 256
+
+
+def complete(vector: str) -> Column:
+    """Whether an array column has numbers only: no null and nothing that isn't finite."""
+    return F.forall(F.col(vector), lambda v: F.coalesce((F.abs(v) < float("inf")) & ~F.isnan(v), F.lit(False)))
+
+
+def in_steps(vector: str) -> Column:
+    """The components of an array column, as the number of whole steps below each."""
+    return F.transform(F.col(vector), lambda v: F.floor(v.cast("double") * STEPS))
+
+
 def unused(df: DataFrame, name: str) -> str:
     """A column name like ``name`` that ``df`` doesn't have."""
     taken = {c.lower() for c in df.columns}
