@@ -10,6 +10,9 @@ Training uses ``pyspark.ml`` (distributed gradient and histogram aggregation).
 
 A model depends on its training rows and parameters only, not on the cluster: see
 :func:`in_fixed_order`.
+
+Without training rows a model knows nothing: the logistic weights are 0, so every probability is a
+half, and every tree is one leaf that votes 0.
 """
 
 from __future__ import annotations
@@ -33,18 +36,29 @@ def assemble(df: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(feature_cols), outputCol=FEATURES).transform(df)
 
 
-def in_fixed_order(df: DataFrame, rows_per_partition: int = 250_000, least: int = 8) -> DataFrame:
-    """The rows dealt out and sorted by their values, features apart.
+def in_fixed_order(df: DataFrame, rows: int, rows_per_partition: int = 250_000, least: int = 8) -> DataFrame:
+    """The ``rows`` rows dealt out and sorted by their values, features apart.
 
     Bootstrap samples and split candidates are drawn by partition and row number, so a
     seed gives the same model only for the same partitions.  Their number follows from
     the number of rows, never from cores or session settings.
     """
     columns = [c for c in df.columns if c != FEATURES]
-    partitions = max(least, -(-df.count() // rows_per_partition))
+    partitions = max(least, -(-rows // rows_per_partition))
     return df.repartition(partitions, *columns).sortWithinPartitions(*columns)
 
 
+def training_data(train: DataFrame, feature_cols: Sequence[str]) -> tuple[DataFrame, int]:
+    """The training rows with their features assembled, in a fixed order, and their number.
+
+    If there are none, one row of class 0 with all features 0, from which nothing is learnt."""
+    rows = train.count()
+    if not rows:
+        columns = ["label", *feature_cols]
+        train = train.sparkSession.createDataFrame([(0.0,) * len(columns)], ", ".join(f"`{c}` double" for c in columns))
+    return in_fixed_order(assemble(train, feature_cols), rows), rows
+
+
 def train_logistic(
     train: DataFrame, feature_cols: Sequence[str], fit_intercept: bool = False
 ) -> LogisticRegressionModel:
@@ -59,7 +73,7 @@ def train_logistic(
         maxIter=100,
         tol=1e-6,
     )
-    return lr.fit(in_fixed_order(assemble(train, feature_cols)))
+    return lr.fit(training_data(train, feature_cols)[0])
 
 
 def logistic_probability(model: LogisticRegressionModel, feature_cols: Sequence[str]) -> Column:
@@ -75,8 +89,7 @@ def train_forest_counted(
     feature_cols: Sequence[str],
     **params,
 ):
-    """:func:`train_forest` that also returns the number of training rows, counted
-    from the persisted training data (no extra pass over the source)."""
+    """:func:`train_forest` that also returns the number of training rows."""
     return train_forest(train, feature_cols, _count=True, **params)
 
 
@@ -110,10 +123,11 @@ def train_forest(
         cacheNodeIds=True,
         maxMemoryInMB=512,
     )
-    data = in_fixed_order(assemble(train, feature_cols)).persist()
+    data, rows = training_data(train, feature_cols)
+    data = data.persist()
     try:
         model = rf.fit(data)
-        return (model, data.count()) if _count else model
+        return (model, rows) if _count else model
     finally:
         data.unpersist()
 
