@@ -13,40 +13,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["group_id", "entity_id", "group_type"]
+STATE_SCHEMA = (
+    "group_id string, entity_id string, group_type string, identity_key string, data string, "
+    "created timestamp, modified timestamp, op string"
+)
 PAYLOAD_SCHEMA = "apn string, merged boolean"
 
 
 def event_state(events: DataFrame) -> DataFrame:
     """Per key: winner (batch_dt, op, identity_key, data) and created."""
-    return events.groupBy(*KEY).agg(
-        F.max(F.struct("batch_dt", "op", "identity_key", "data")).alias("w"),
-        F.min("batch_dt").alias("created"),
-    ).select(
-        *KEY,
-        F.col("w.identity_key").alias("identity_key"),
-        F.col("w.data").alias("data"),
-        "created",
-        F.col("w.batch_dt").alias("modified"),
-        F.col("w.op").alias("op"),
-    )
+    return merged_state(events.withColumns({"created": F.col("batch_dt"), "modified": F.col("batch_dt")}))
 
 
-def merge_state(state: DataFrame, events: DataFrame) -> DataFrame:
-    """Fold new events into a state table of :func:`event_state`."""
-    as_events = state.select(
-        *KEY, "identity_key", "data", F.col("modified").alias("batch_dt"), "op", F.col("created").alias("_created")
-    )
-    new = events.select(*KEY, "identity_key", "data", "batch_dt", "op", F.col("batch_dt").alias("_created"))
-    both = as_events.unionByName(new)
-    return both.groupBy(*KEY).agg(
-        F.max(F.struct("batch_dt", "op", "identity_key", "data")).alias("w"),
-        F.min("_created").alias("created"),
+def merged_state(states: DataFrame) -> DataFrame:
+    """One state per key from the states after several sets of events."""
+    return states.groupBy(*KEY).agg(
+        F.max(F.struct("modified", "op", "identity_key", "data")).alias("w"),
+        F.min("created").alias("created"),
     ).select(
         *KEY,
         F.col("w.identity_key").alias("identity_key"),
         F.col("w.data").alias("data"),
         "created",
-        F.col("w.batch_dt").alias("modified"),
+        F.col("w.modified").alias("modified"),
         F.col("w.op").alias("op"),
     )
 

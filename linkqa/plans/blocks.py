@@ -7,26 +7,27 @@ from pyspark.sql import functions as F
 
 from linkqa.operators import blocks as bk
 from linkqa.session import fresh_path, stored
-from linkqa.sources.keyed import merge_keyed, read_keyed
+from linkqa.sources.keyed import read_batches, write_batch
 from linkqa.sources.tables import read_table
 
 MEMBER_COLUMNS = [*bk.KEY, "identity_key", "data", "created", "modified"]
 
 
-def merge_feed(spark: SparkSession, events: DataFrame, table: str) -> None:
-    """Merge feed events into the block table at ``table`` (keyed by the three key
-    columns; deletes kept as tombstones so late older events cannot revive a key)."""
-    merge_keyed(spark, table, events, bk.KEY, initial=bk.event_state, combine=bk.merge_state)
+def merge_feed(events: DataFrame, table: str, batch: str | int) -> None:
+    """Add feed events to the block table at ``table`` as one batch (deletes are kept, so
+    late older events cannot revive a key)."""
+    write_batch(bk.event_state(events), table, batch)
 
 
 def read_members(spark: SparkSession, table: str) -> DataFrame:
-    return bk.current_members(read_keyed(spark, table)).select(*MEMBER_COLUMNS)
+    states = read_batches(spark, table, bk.STATE_SCHEMA)
+    return bk.current_members(bk.merged_state(states)).select(*MEMBER_COLUMNS)
 
 
 def current_blocks(spark: SparkSession, root: str) -> DataFrame:
     """Which entity belongs to which group now."""
     table = fresh_path(spark, "blocks")
-    merge_feed(spark, read_table(spark, root, "block_feed"), table)
+    merge_feed(read_table(spark, root, "block_feed"), table, "all")
     return read_members(spark, table)
 
 

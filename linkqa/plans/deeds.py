@@ -18,7 +18,7 @@ from linkqa.operators.versions import latest_by_key
 from linkqa.plans.ingest import current_pairs
 from linkqa.session import fresh_path, stored
 from linkqa.sources.schemas import DEEDS
-from linkqa.sources.keyed import merge_latest, read_keyed
+from linkqa.sources.keyed import merge_latest, read_latest
 from linkqa.sources.tables import read_table
 
 SCORE_SCHEMA = T.StructType(
@@ -49,10 +49,20 @@ def latest_deeds(deeds: DataFrame, columns: list[str] | None = None) -> DataFram
     return latest_by_key(deeds, ["deed_id"], ["updated_at"])
 
 
-def upsert_deeds(spark: SparkSession, deeds: DataFrame, table: str) -> DataFrame:
-    """Merge deed versions into the deed table keyed by deed_id and return it."""
-    merge_latest(spark, table, deeds, ["deed_id"], ["updated_at"])
-    return read_keyed(spark, table).select(*DEEDS.fieldNames())
+def merge_deeds(deeds: DataFrame, table: str, batch: str | int) -> None:
+    """Add deed versions to the deed table as one batch."""
+    merge_latest(deeds.select(*DEEDS.fieldNames()), table, batch, ["deed_id"], ["updated_at"])
+
+
+def read_deeds(spark: SparkSession, table: str) -> DataFrame:
+    """The current version of every deed in the deed table."""
+    return read_latest(spark, table, DEEDS, ["deed_id"], ["updated_at"])
+
+
+def upsert_deeds(spark: SparkSession, deeds: DataFrame, table: str, batch: str = "all") -> DataFrame:
+    """Merge deed versions into the deed table and return it."""
+    merge_deeds(deeds, table, batch)
+    return read_deeds(spark, table)
 
 
 def latest_src_deeds(spark: SparkSession, root: str) -> DataFrame:

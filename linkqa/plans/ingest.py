@@ -16,7 +16,7 @@ from linkqa.functions.columns import batch_date, floor_label, utc_date
 from linkqa.operators.versions import distinct_rows, latest_by_key
 from linkqa.session import fresh_path
 from linkqa.sources.schemas import DEED_PAIRS
-from linkqa.sources.keyed import merge_latest, read_keyed
+from linkqa.sources.keyed import merge_latest, read_latest
 from linkqa.sources.tables import read_table
 from linkqa.spec import DATE_FLAG_COLUMNS, RATIO_COLUMNS
 
@@ -68,10 +68,11 @@ def current_pairs(pairs: DataFrame) -> DataFrame:
     return latest_by_key(pairs, ["pair_id"], ["scored_at", "batch_id"])
 
 
-def upsert_current_pairs(spark: SparkSession, pairs: DataFrame, table: str) -> DataFrame:
+def upsert_current_pairs(spark: SparkSession, pairs: DataFrame, table: str, batch: str = "all") -> DataFrame:
     """Merge re-scored pairs into the table keyed by pair_id and return the table."""
-    merge_latest(spark, table, pairs, ["pair_id"], ["scored_at", "batch_id"])
-    return read_keyed(spark, table).select(*pairs.columns)
+    of_pair = (["pair_id"], ["scored_at", "batch_id"])
+    merge_latest(pairs, table, batch, *of_pair)
+    return read_latest(spark, table, pairs.schema, *of_pair)
 
 
 def current_pair_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -1,140 +1,50 @@
-"""Keyed tables: one current row per key, kept up to date by merges.
+"""Keyed tables: the current row of every key, from batches of changes.
 
-Rows are dealt into buckets by a hash of their key.  A merge reads the buckets that
-its updates touch, writes them anew into a folder of its own, and then publishes a
-manifest that names the folder of every bucket.  The number of buckets is fixed when
-the table is first written and stands in the manifest, so session settings can change
-between merges.
+A batch is one partition of the table, written by Spark's dynamic partition overwrite. It
+becomes visible when its job commits, so one that stops changes nothing, and one that runs
+again replaces itself. The current row of a key is chosen when the table is read, whatever
+the order in which its versions arrived.
 
-Readers follow the newest manifest.  A merge that stops before it has published one
-changes nothing: the table still consists of the folders named before, and the merge
-can be repeated.  Folders that no manifest names any more stay until the owner of the
-storage removes them.  A table has one writer at a time.
+A batch holds one row for each key that it touches. When a table has so many batches that
+reading them takes too long, write what :func:`read_latest` returns as the first batch of a
+new table.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from linkqa.operators.versions import latest_by_key
 
-BUCKET = "_bucket"
+BATCH = "_batch"
 
 
-def _hadoop(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _names(spark: SparkSession, folder: str) -> list[str]:
-    path, fs = _hadoop(spark, folder)
-    return sorted(f.getPath().getName() for f in fs.listStatus(path)) if fs.exists(path) else []
-
-
-def _manifest(spark: SparkSession, path: str) -> dict | None:
-    """The newest manifest of the table at ``path``, or None before the first merge."""
-    published = [n for n in _names(spark, f"{path}/manifests") if n.endswith(".json")]
-    if not published:
-        return None
-    file, fs = _hadoop(spark, f"{path}/manifests/{published[-1]}")
-    stream = fs.open(file)
-    try:
-        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
-    finally:
-        stream.close()
-
-
-def _publish(spark: SparkSession, path: str, manifest: dict) -> None:
-    """Write a manifest under another name and rename it, so it is seen whole or not at all."""
-    draft, fs = _hadoop(spark, f"{path}/manifests/{uuid.uuid4().hex}.draft")
-    out = fs.create(draft)
-    out.write(bytearray(json.dumps(manifest).encode()))
-    out.close()
-    final, _ = _hadoop(spark, f"{path}/manifests/{manifest['version']:012d}.json")
-    if fs.exists(final) or not fs.rename(draft, final):
-        raise RuntimeError(f"another merge has published version {manifest['version']} of {path}")
-
-
-def _read(spark: SparkSession, manifest: dict, buckets: Sequence[int] | None = None) -> DataFrame:
-    folders = manifest["folders"]
-    wanted = folders if buckets is None else [b for b in map(str, buckets) if b in folders]
-    schema = T.StructType.fromJson(manifest["schema"])
-    paths = [f"{folders[b]}/{BUCKET}={b}" for b in wanted]
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
-
-
-def merge_keyed(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    keys: Sequence[str],
-    initial: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    buckets: int | None = None,
-) -> None:
-    """Merge ``updates`` into the keyed table at ``path``.
-
-    ``initial`` makes table rows from the first updates, ``combine`` from current rows
-    and updates.  ``buckets`` applies to a new table only; by default it gets as many
-    as the session has shuffle partitions, which are sized for the cluster.
-    """
-    old = _manifest(spark, path)
-    n = old["buckets"] if old else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(n)).cast("int")
-    if old:
-        touched = [r[0] for r in updates.select(bucket).distinct().collect()]  # at most n numbers
-        merged = combine(_read(spark, old, touched), updates)
-    else:
-        merged = initial(updates)
-    folder = f"{path}/data/{uuid.uuid4().hex}"
-    # a task for each bucket
-    merged.withColumn(BUCKET, bucket).repartitionById(n, F.col(BUCKET)).write.partitionBy(BUCKET).parquet(folder)
-    written = [name.partition("=")[2] for name in _names(spark, folder) if name.startswith(f"{BUCKET}=")]
-    _publish(
-        spark,
-        path,
-        {
-            "version": old["version"] + 1 if old else 1,
-            "buckets": n,
-            "schema": merged.schema.jsonValue(),
-            "folders": (old["folders"] if old else {}) | dict.fromkeys(written, folder),
-        },
+def write_batch(rows: DataFrame, path: str, batch: str | int) -> None:
+    """Write ``rows`` as the batch named ``batch`` of the table at ``path``, in place of an earlier
+    batch of that name."""
+    (
+        rows.withColumn(BATCH, F.lit(str(batch)))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)
     )
 
 
-def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of the keyed table at ``path``."""
-    manifest = _manifest(spark, path)
-    if manifest is None:
-        raise FileNotFoundError(f"no keyed table at {path}")
-    return _read(spark, manifest)
+def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows of all batches."""
+    return spark.read.schema(schema).parquet(path).drop(BATCH)
 
 
-def merge_latest(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    buckets: int | None = None,
-) -> None:
-    """Upsert ``updates`` into the keyed table at ``path``.
+def merge_latest(updates: DataFrame, path: str, batch: str | int, keys: Sequence[str], order: Sequence[str]) -> None:
+    """Add ``updates`` to the table at ``path`` as one batch, with the greatest ``order`` columns
+    for each key."""
+    write_batch(latest_by_key(updates, keys, order), path, batch)
 
-    Per key the row with the greatest ``order`` columns wins, whichever arrived
-    first, so replaying a batch or re-running changes nothing.
-    """
-    merge_keyed(
-        spark,
-        path,
-        updates,
-        keys,
-        initial=lambda u: latest_by_key(u, keys, order),
-        combine=lambda current, u: latest_by_key(current.unionByName(u), keys, order),
-        buckets=buckets,
-    )
+
+def read_latest(
+    spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """For each key the row with the greatest ``order`` columns of all batches."""
+    return latest_by_key(read_batches(spark, path, schema), keys, order)

@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkqa.plans.blocks import read_members
+from linkqa.plans.deeds import read_deeds
 from linkqa.session import fresh_path
-from linkqa.sources.schemas import DEEDS
-from linkqa.sources.keyed import read_keyed
 from linkqa.streaming import streams as st
 
 
@@ -45,7 +44,7 @@ def deed_upsert_stream(spark: SparkSession, root: str) -> DataFrame:
     """Side-A deed table kept current from the streamed corrections."""
     out, ck = _paths(spark, "deeds")
     st.run(st.start_deed_upserts(spark, root, out, ck))
-    return read_keyed(spark, out).select(*DEEDS.fieldNames())
+    return read_deeds(spark, out)
 
 
 def prediction_metrics_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -59,14 +58,14 @@ def run_log_stream(spark: SparkSession, root: str) -> DataFrame:
     """The table of runs kept current as the run log is appended."""
     out, ck = _paths(spark, "run_log")
     st.run(st.start_run_log(spark, root, out, ck))
-    return read_keyed(spark, out)
+    return st.read_runs(spark, out)
 
 
 def daily_scoring_volume(spark: SparkSession, root: str) -> DataFrame:
     """Scored pairs per day and county from a windowed stream."""
     out, ck = _paths(spark, "daily_volume")
     st.run(st.start_daily_volume(spark, root, out, ck))
-    return read_keyed(spark, out)
+    return st.read_daily_volume(spark, out)
 
 
 DAILY_SCORING_VOLUME_SQL = """

@@ -21,13 +21,24 @@ from linkqa.operators import profile as prof
 from linkqa.operators import runlog as rl
 from linkqa.operators.comparison import attach_deeds, missing_side, score_columns
 from linkqa.plans.blocks import merge_feed
-from linkqa.plans.deeds import COMPARED_FIELDS, SCORE_SCHEMA, latest_deeds
-from linkqa.sources.keyed import merge_latest, read_keyed
+from linkqa.plans.deeds import COMPARED_FIELDS, SCORE_SCHEMA, latest_deeds, merge_deeds
+from linkqa.sources.keyed import merge_latest, read_latest
 from linkqa.sources.tables import read_table, stream_table
 from linkqa.spec import DEED_MATCH_MODEL
 
 Trigger = dict
 
+# Tables that streams keep current: schema, key, and the columns that grow with each version.
+PREDICTION_COUNTS = (
+    "model_run_id string, label double, prediction double, n bigint", ["model_run_id", "label", "prediction"], ["n"],
+)
+RUNS = (
+    "name string, run_ms bigint, version string, methodology string, messages bigint, first_ms bigint, last_ms bigint, "
+    "complete boolean, model_location string",
+    rl.RUN, ["messages", "last_ms"],
+)
+DAILY_VOLUME = ("day date, county_code string, pairs bigint, decisive bigint, matches bigint", ["day", "county_code"], ["pairs"])
+
 # At most this many new files per micro-batch: a large backlog is processed in
 # several bounded batches instead of one that must fit the cluster at once.
 MAX_FILES_PER_TRIGGER = 1000
@@ -111,7 +122,7 @@ def start_block_membership(
     """Merge block-feed events into the block table as they arrive."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_feed(spark, batch, table)
+        merge_feed(batch, table, batch_id)
 
     return _start(stream_table(spark, root, "block_feed", MAX_FILES_PER_TRIGGER), sink, checkpoint, "append", trigger)
 
@@ -123,7 +134,7 @@ def start_deed_upserts(
     """Merge deed corrections into the deed table keyed by deed_id."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, table, batch, ["deed_id"], ["updated_at"])
+        merge_deeds(batch, table, batch_id)
 
     return _start(stream_table(spark, root, name, MAX_FILES_PER_TRIGGER), sink, checkpoint, "append", trigger)
 
@@ -146,15 +157,14 @@ def start_prediction_metrics(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, table, batch, ["model_run_id", "label", "prediction"], ["n"])
+        merge_latest(batch, table, batch_id, *PREDICTION_COUNTS[1:])
 
     return _start(counts, sink, checkpoint, "update", trigger)
 
 
 def read_prediction_metrics(spark: SparkSession, table: str) -> DataFrame:
     """The live counts as a full confusion grid per run (empty cells as 0)."""
-    counts = read_keyed(spark, table)
-    return ev.zero_filled(counts, ["model_run_id"])
+    return ev.zero_filled(read_latest(spark, table, *PREDICTION_COUNTS), ["model_run_id"])
 
 
 def start_run_log(
@@ -168,11 +178,16 @@ def start_run_log(
     runs = rl.runs(lines)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, table, batch, rl.RUN, ["messages", "last_ms"])
+        merge_latest(batch, table, batch_id, *RUNS[1:])
 
     return _start(runs, sink, checkpoint, "update", trigger)
 
 
+def read_runs(spark: SparkSession, table: str) -> DataFrame:
+    """The table of runs kept by :func:`start_run_log`."""
+    return read_latest(spark, table, *RUNS)
+
+
 def start_daily_volume(
     spark: SparkSession, root: str, table: str, checkpoint: str, trigger: Trigger | None = None
 ) -> StreamingQuery:
@@ -189,6 +204,11 @@ def start_daily_volume(
     ).select(utc_date(F.col("w.start")).alias("day"), "county_code", "pairs", "decisive", "matches")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, table, batch, ["day", "county_code"], ["pairs"])
+        merge_latest(batch, table, batch_id, *DAILY_VOLUME[1:])
 
     return _start(daily, sink, checkpoint, "update", trigger)
+
+
+def read_daily_volume(spark: SparkSession, table: str) -> DataFrame:
+    """The daily counts kept by :func:`start_daily_volume`."""
+    return read_latest(spark, table, *DAILY_VOLUME)

@@ -32,10 +32,10 @@ def test_feed_merge_is_order_independent(spark, odd):
     feed = read_table(spark, odd, "block_feed")
     newer, older = feed.where("batch_dt >= '2025-01-01'"), feed.where("batch_dt < '2025-01-01'")
     t1, t2 = fresh_path(spark, "b1"), fresh_path(spark, "b2")
-    bp.merge_feed(spark, newer, t1)
-    bp.merge_feed(spark, older, t1)  # late, older events arrive after newer ones
-    bp.merge_feed(spark, feed, t2)
-    bp.merge_feed(spark, feed, t2)  # a replay changes nothing
+    bp.merge_feed(newer, t1, 1)
+    bp.merge_feed(older, t1, 2)  # late, older events arrive after newer ones
+    bp.merge_feed(feed, t2, 1)
+    bp.merge_feed(feed, t2, 1)  # a replay changes nothing
     a = sorted(map(tuple, bp.read_members(spark, t1).collect()))
     b = sorted(map(tuple, bp.read_members(spark, t2).collect()))
     assert a == b
