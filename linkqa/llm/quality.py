@@ -5,8 +5,13 @@ themselves. The others are judged by four transformed statistics whose usual val
 learnt for each language and source with a minimum covariance determinant (Rousseeuw and
 Van Driessen, "A fast algorithm for the minimum covariance determinant estimator", 1999):
 mean and covariance of the half of the texts that lies closest together, so that junk
-doesn't shift what counts as usual, even if two fifths of a source are junk. A text is rejected if its Mahalanobis distance from
-the mean is too large.
+doesn't shift what counts as usual, even if two fifths of a source are junk. A text is rejected
+if its Mahalanobis distance from the mean is too large.
+
+A source with few texts says little about what is usual in it. So each estimate is drawn towards
+that of all texts in the language, which counts like PRIOR texts, and that of a language towards
+the one of all texts. The farther a source lies from its language, the more texts it takes to be
+believed: a small source of junk goes, a small source with a style of its own stays.
 
 The estimate starts from medians and is improved by concentration steps; each step is two
 aggregations over all texts, whatever the size of a group.
@@ -36,8 +41,8 @@ LEAST_SPREAD = (0.05, 0.1, 0.5, 0.15)
 #: of the central share of a four-dimensional normal distribution falls short of the whole's.
 CENTRAL, CONSISTENCY = 0.5, 2.11
 STEPS = 6
-#: Groups with fewer texts are judged with their language, or else with all texts.
-SMALLEST_GROUP = 100
+#: Texts that the estimate for the language counts for beside those of a source.
+PRIOR = 100
 #: Largest squared distance: the chi-square distribution with four degrees of freedom has one
 #: value in a million beyond it.
 CUT = 33.4
@@ -110,7 +115,7 @@ def _distance(x: list[Column], fit: Column) -> Column:
 
 
 def _inverted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """One row a group: covariances to the inverse of the covariance matrix."""
+    """One row a group, with the inverse of the covariance matrix that its covariances make."""
     for b in batches:
         inverse = []
         for found in b["spread"]:
@@ -118,56 +123,61 @@ def _inverted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for (i, j), v in zip(PAIRS, found):
                 m[i, j] = m[j, i] = m[i, j] + CONSISTENCY * v
             inverse.append([float(np.linalg.inv(m)[i, j]) for i, j in PAIRS])
-        yield b.assign(inverse=inverse)[["place", "centre", "inverse"]]
+        yield b.assign(inverse=inverse)
+
+
+FIT = "n long, centre array<double>, spread array<double>"
+
+
+def _with_inverse(fits: DataFrame) -> DataFrame:
+    """``fits`` (columns that name a group, then those of FIT), stored, as the name and a struct ``fit``."""
+    names = [c for c in fits.columns if c not in ("n", "centre", "spread")]
+    kinds = ", ".join(f"{c} {fits.schema[c].dataType.simpleString()}" for c in names)
+    inverted = stored(fits.mapInPandas(_inverted, f"{kinds}, {FIT}, inverse array<double>"))
+    return inverted.select(*names, F.struct("n", "centre", "spread", "inverse").alias("fit"))
+
+
+def _drawn(own: str, prior: str) -> list[Column]:
+    """The columns of FIT for an estimate that is drawn towards another."""
+    weight = F.col(f"{own}.n") / (F.col(f"{own}.n") + PRIOR)
+    mixed = [F.zip_with(f"{own}.{c}", f"{prior}.{c}", lambda x, y: weight * x + (1 - weight) * y).alias(c) for c in ("centre", "spread")]
+    return [F.col(f"{own}.n").alias("n"), *mixed]
 
 
 def fit_groups(counted: DataFrame, name: str, lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """The estimate for every language and source in ``counted``: lang, source, fit.
 
     Takes the stored result of :func:`with_counts`. A missing language or source is a value
-    like any other.
+    like any other. Languages and sources without a text that passes the base rules have none.
     """
     c = F.col(name)
-    usual = counted.where(~base_failed(c)).select(
-        F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), *(s.alias(f"x{i}") for i, s in enumerate(statistics(c)))
-    )
-    # one row for each language and source
-    sizes = counted.groupBy(F.col(lang_col).alias("lang"), F.col(source_col).alias("source")).agg(
-        F.count_if(~base_failed(c)).alias("n")
-    )
-    langs = sizes.groupBy("lang").agg(F.sum("n").alias("in_lang")).withColumnRenamed("lang", "l")
-    of_group = F.struct(F.lit(2).alias("level"), "lang", "source")
-    of_lang = F.struct(F.lit(1).alias("level"), "lang", F.lit(None).cast("string").alias("source"))
-    of_all = F.struct(F.lit(0).alias("level"), F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("source"))
-    places = stored(
-        sizes.join(langs, F.col("lang").eqNullSafe(F.col("l"))).select(
-            "lang", "source",
-            F.when(F.col("n") >= SMALLEST_GROUP, of_group).when(F.col("in_lang") >= SMALLEST_GROUP, of_lang)
-            .otherwise(of_all).alias("place"),
-        )
-    )
-    named = places.select(F.col("lang").alias("l"), F.col("source").alias("s"), "place")
     x = [F.col(f"x{i}") for i in range(D)]
+    lang, source, no = F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), F.lit(None).cast("string")
+    # a text helps to estimate its source, its language and all texts
+    places = F.array(
+        *(F.struct(F.lit(i).alias("level"), l.alias("lang"), s.alias("source")) for i, (l, s) in enumerate([(no, no), (lang, no), (lang, source)]))
+    )
     points = stored(
-        usual.join(named, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s"))).select("place", *x)
+        counted.where(~base_failed(c)).select(F.explode(places).alias("place"), *(s.alias(f"x{i}") for i, s in enumerate(statistics(c))))
     )
-
-    kind = f"{points.select('place').schema.simpleString()[7:-1].replace('place:', 'place ', 1)}, centre array<double>, inverse array<double>"
-    invert = lambda df: stored(df.mapInPandas(_inverted, kind)).select("place", F.struct("centre", "inverse").alias("fit"))
-    medians = points.groupBy("place").agg(F.array(*(F.percentile_approx(v, 0.5, 10_000) for v in x)).alias("centre"))
-    no_spread = F.array(*(F.lit(0.0) for _ in PAIRS))
-    fits = invert(medians.select("place", "centre", no_spread.alias("spread")))
+    sizes = F.count("*").alias("n")
+    medians = F.array(*(F.percentile_approx(v, 0.5, 10_000) for v in x)).alias("centre")
+    fits = _with_inverse(points.groupBy("place").agg(sizes, medians, F.array(*(F.lit(0.0) for _ in PAIRS)).alias("spread")))
     for _ in range(STEPS):
         measured = points.join(fits, "place").withColumn("distance", _distance(x, F.col("fit")))
         reach = stored(measured.groupBy("place").agg(F.percentile_approx("distance", CENTRAL, 10_000).alias("reach")))
-        central = measured.join(reach, "place").where("distance <= reach")
-        fits = invert(
-            central.groupBy("place").agg(
-                F.array(*(F.avg(v) for v in x)).alias("centre"),
+        fits = _with_inverse(
+            measured.join(reach, "place").where("distance <= reach").groupBy("place").agg(
+                F.max("fit.n").alias("n"), F.array(*(F.avg(v) for v in x)).alias("centre"),
                 F.array(*(F.covar_pop(x[i], x[j]) for i, j in PAIRS)).alias("spread"),
             )
         )
-    return stored(places.join(fits, "place", "left").select("lang", "source", "fit"))
+    level = lambda i, fit: fits.where(F.col("place.level") == i).select("place.lang", "place.source", F.col("fit").alias(fit))
+    whole = level(0, "fit").first()
+    prior = F.struct(*(F.array(*map(F.lit, whole["fit"][c] if whole else [])).cast("array<double>").alias(c) for c in ("centre", "spread")))
+    langs = level(1, "own").withColumn("prior", prior).select(F.col("lang").alias("l"), F.struct(*_drawn("own", "prior")).alias("prior"))
+    groups = level(2, "own").join(langs, F.col("lang").eqNullSafe(F.col("l"))).select("lang", "source", *_drawn("own", "prior"))
+    return _with_inverse(groups)
 
 
 def judge(

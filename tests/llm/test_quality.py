@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
+import numpy as np
 
 from linkqa.llm import quality
 
@@ -54,6 +54,73 @@ def test_junk_goes_where_it_is_two_fifths_of_a_source(spark):
     assert {r.doc_id for r in quality.keep_good(docs).collect()} == set(range(360))
 
 
+def table(spark, **sources):
+    rows = [(f"{name}{i}", t, "en", name) for name, texts in sources.items() for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, "doc_id string, text string, lang string, source string")
+
+
+def kept_of(docs):
+    return Counter(r.source for r in quality.keep_good(docs).collect())
+
+
+def test_small_sources_beside_a_large_one(spark):
+    rnd = random.Random(6)
+    sources = {
+        "large": prose(rnd, 600), "junk": prose(rnd, 40, symbols=3), "mixed": prose(rnd, 24) + prose(rnd, 16, symbols=3),
+        "style": prose(rnd, 40, symbols=0.1), "few": prose(rnd, 3),
+    }
+    assert kept_of(table(spark, **sources)) == {"large": 600, "mixed": 24, "style": 40, "few": 3}
+
+
+def test_one_text_more_changes_no_verdict(spark):
+    rnd = random.Random(7)
+    large, style = prose(rnd, 600), prose(rnd, 100, symbols=0.8)
+    for n in (99, 100):
+        assert kept_of(table(spark, large=large, style=style[:n])) == {"large": 600, "style": n}
+
+
+def usual(x):
+    """Size, centre and covariances of the closest half of the rows of ``x``."""
+    centre, spread = np.array([np.sort(v)[-(-len(x) // 2) - 1] for v in x.T]), np.zeros((4, 4))
+    for _ in range(quality.STEPS):
+        away = x - centre
+        distance = np.einsum("ni,ij,nj->n", away, inverse(spread), away)
+        half = x[distance <= np.sort(distance)[-(-len(x) // 2) - 1]]
+        centre, spread = half.mean(axis=0), np.cov(half.T, bias=True).reshape(4, 4)
+    return len(x), centre, spread
+
+
+def inverse(spread):
+    return np.linalg.inv(quality.CONSISTENCY * spread + np.diag(np.square(quality.LEAST_SPREAD)))
+
+
+def drawn(own, prior):
+    weight = own[0] / (own[0] + quality.PRIOR)
+    return own[0], *(weight * a + (1 - weight) * b for a, b in zip(own[1:], prior[1:]))
+
+
+def test_verdicts_match_numpy(spark, small):
+    rows = quality.document_quality(spark, small).join(spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "lang", "source"), "doc_id").collect()
+    usable = [r for r in rows if not r.base_failed]
+    n = np.array([r.n_words for r in usable]) + 40.0
+    column = lambda name: np.array([r[name] for r in usable], float)
+    x = np.array([
+        np.log((column("word_chars") + 200) / n), np.sqrt(column("n_symbols") / n), np.log1p(column("n_dup_lines")),
+        np.sqrt(column("n_repeat_words") / n),
+    ]).T
+    langs, groups = (np.array([str(k) for k in keys]) for keys in ([r.lang for r in usable], [(r.lang, r.source) for r in usable]))
+    whole, agree = usual(x), []
+    for lang in set(langs):
+        of_lang = drawn(usual(x[langs == lang]), whole)
+        for group in set(groups[langs == lang]):
+            own = groups == group
+            _, centre, spread = drawn(usual(x[own]), of_lang)
+            away = x[own] - centre
+            kept = np.einsum("ni,ij,nj->n", away, inverse(spread), away) <= quality.CUT
+            agree += [k == r.kept for k, r in zip(kept, [u for u, o in zip(usable, own) if o])]
+    assert len(agree) == len(usable) and np.mean(agree) > 0.995  # ties within a half may go either way
+
+
 def test_corpus(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     rows = {r.doc_id: r for r in quality.document_quality(spark, small).collect()}
