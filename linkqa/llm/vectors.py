@@ -1,30 +1,33 @@
 """Exact search for the vectors with the largest inner products, by KD-trees on shards.
 
-Vectors are dealt into shards, queries into blocks. A task builds a tree over its shard: the
-vectors are split at the median of their widest dimension, and every node keeps the tightest
-box around its vectors. A box bounds the inner product of a query with all that lies in it, so
-the nodes are visited from the best bound on, until no bound reaches the k-th best score.
+Near vectors share a shard: the shards are the leaves of a tree whose median splits are learnt from
+a sample. A shard's task builds a tree over all its vectors: they are split at the median of their
+widest dimension, and every node keeps the tightest box around its vectors. A box bounds the inner
+product of a query with all that lies in it, so the nodes are visited from the best bound on, until
+no bound reaches the k-th best score.
 
 Each query first searches the shard that it lies in. The k-th score found there goes with it to
-all other shards, where it cuts the search from the start.
+those other shards whose own box reaches it. So every vector is shuffled twice, whatever the number
+of queries, and queries only meet shards that may hold something for them.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkqa.llm.support import table
+from linkqa.llm.support import complete, in_steps, table
 from linkqa.session import stored
 
-#: Vectors in a shard, in a leaf of its tree, and queries in a block.
-SHARD, LEAF, BLOCK = 20_000, 128, 2_000
-#: Vectors are searched in steps of 1/STEPS.
-STEPS = 256
+#: Vectors in a shard, in a leaf of its tree, and at most in the sample that shapes the shards.
+SHARD, LEAF, SAMPLE = 20_000, 128, 20_000
+#: Queries and boxes of shards that are compared at once.
+BLOCK, PAGE = 2_000, 1_000
 
 
 class Tree:
@@ -79,70 +82,163 @@ class Tree:
         return found
 
 
-def _numbers(column: pa.ChunkedArray) -> np.ndarray:
+def _rows(column: pa.Array) -> np.ndarray:
     """Lists of equal length as the rows of an array."""
-    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _splits(sample: np.ndarray, parts: int) -> list[tuple[int, int]]:
+    """Dimension and value of the median splits that make ``parts`` parts, a power of two, in the
+    order of a binary heap. Vectors with a smaller value go to the first part."""
+    groups, splits = [sample], []
+    while len(groups) < parts:
+        cut = []
+        for g in groups:
+            widest = int(np.argmax(g.max(axis=0) - g.min(axis=0))) if len(g) else 0
+            value = int(np.sort(g[:, widest])[len(g) // 2]) if len(g) else 0
+            splits.append((widest, value))
+            smaller = g[:, widest] < value
+            cut += [g[smaller], g[~smaller]]
+        groups = cut
+    return splits
+
+
+def _dealt(numbers: DataFrame) -> DataFrame:
+    """``numbers`` with their shard: near vectors together, never many more than SHARD in one. Equal
+    vectors beyond that are dealt out at random."""
+    sizes = numbers.groupBy("dimensions").count().where(F.col("count") > SHARD).collect()  # few of many rows
+    splits = {}
+    for d, n in sizes:
+        sample = numbers.where(F.col("dimensions") == d).select("vector").orderBy(F.xxhash64("name", F.lit(2))).limit(SAMPLE)
+        splits[d] = _splits(np.array([r[0] for r in sample.collect()]), 1 << (-(-n // SHARD) - 1).bit_length())
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            leaf, dimensions = np.zeros(b.num_rows, np.int64), b.column(2).to_numpy()
+            for d, own in splits.items():
+                at = np.flatnonzero(dimensions == d)
+                if not len(at):
+                    continue
+                rows, node = _rows(b.column(1).take(pa.array(at))), np.zeros(len(at), np.int64)
+                widest, value = np.array(own, np.int64).reshape(-1, 2).T
+                for _ in range(len(own).bit_length()):
+                    node = 2 * node + 1 + (rows[np.arange(len(at)), widest[node]] >= value[node])
+                leaf[at] = node - len(own)
+            yield pa.RecordBatch.from_arrays([*b.columns, pa.array(leaf)], names=["name", "vector", "dimensions", "leaf"])
+
+    dealt = stored(numbers.mapInArrow(find, "name long, vector array<long>, dimensions int, leaf long"))
+    sizes = dealt.groupBy("dimensions", "leaf").agg(F.ceil(F.count("*") / SHARD).alias("parts"))
+    part = F.pmod(F.xxhash64("name"), F.col("parts"))
+    return stored(dealt.join(sizes, ["dimensions", "leaf"]).select("name", "vector", "dimensions", F.xxhash64("leaf", part).alias("shard")))
+
+
+_QUERY = "query long, asked long"  # a hash of the query's vector tells apart queries that share an id
+_FOUND = f"{_QUERY}, vec_id long, score long, dimensions int, shard long, low array<long>, high array<long>"
+
+
+def _search(vectors: DataFrame, queries: DataFrame, k: int, kind: type) -> DataFrame:
+    """The k best vectors of the queries' shards, and a row with the box of every shard."""
+    nothing = F.lit(None).cast("long")
+    rows = vectors.select("dimensions", "shard", F.lit(False).alias("asks"), "name", "vector", nothing.alias("asked"), nothing.alias("least"))
+    rows = rows.unionByName(queries.withColumn("asks", F.lit(True)))
+    limit = 2**63 - 1
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, names, held, tree = None, [], [], None
+        for b in batches:
+            keys = list(zip(*(b.column(i).to_pylist() for i in range(3))))
+            starts = [i for i, key in enumerate(keys) if not i or key != keys[i - 1]]
+            for start, end in zip(starts, [*starts[1:], b.num_rows]):
+                (d, shard, asks), part, out = keys[start], b.slice(start, end - start), []
+                if (d, shard) != at:
+                    at, names, held, tree = (d, shard), [], [], None
+                if not asks:
+                    names.append(part.column(3).to_numpy())
+                    held.append(_rows(part.column(4)))
+                    continue
+                if tree is None:
+                    tree = Tree(np.concatenate(held).astype(kind), np.concatenate(names))
+                    box = [[int(x) for x in side[0]] for side in (tree.low, tree.high)]
+                    out.append((None, None, None, None, d, shard, *box))
+                asked = _rows(part.column(4)).astype(kind)
+                for i in range(0, len(asked), BLOCK):
+                    bounds = tree.bounds(asked[i : i + BLOCK])
+                    for j, query in enumerate(part.slice(i, BLOCK).select([3, 5, 6]).to_pylist()):
+                        if query["name"] is None:
+                            continue  # asks for the box alone
+                        least = -np.inf if query["least"] is None else query["least"]
+                        for score, name in tree.best(asked[i + j], bounds[j], query["name"], k, least):
+                            out.append((query["name"], query["asked"], -name, min(max(int(score), -limit - 1), limit), None, None, None, None))
+                if out:
+                    kinds = [pa.int64()] * 4 + [pa.int32(), pa.int64()] + [pa.list_(pa.int64())] * 2
+                    fields = [f.split()[0] for f in _FOUND.split(", ")]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=fields)
+
+    key = ["dimensions", "shard"]
+    return stored(rows.repartition(*key).sortWithinPartitions(*key, "asks").mapInArrow(run, _FOUND))
+
+
+def _reach(queries: DataFrame, boxes: DataFrame, kind: type) -> DataFrame:
+    """``queries``, once for each other shard whose box holds a score that counts for them."""
+    n, shards = queries.count(), boxes.count()
+    blocks, pages = -(-n // BLOCK) or 1, -(-shards // PAGE) or 1
+    every = lambda m: F.explode(F.sequence(F.lit(0), F.lit(m - 1)))
+    asks = queries.withColumn("block", F.pmod(F.xxhash64("name", "asked"), F.lit(blocks))).withColumn("page", every(pages))
+    held = boxes.select(
+        "dimensions", F.col("shard").alias("other"), "low", "high", F.pmod(F.xxhash64("shard"), F.lit(pages)).alias("page"), every(blocks).alias("block")
+    )
 
+    def compare(asked: pa.Table, boxes: pa.Table) -> pa.Table:
+        if not (asked.num_rows and boxes.num_rows):
+            return asked.select(fields).slice(0, 0)
+        query, low, high = (_rows(t[c].combine_chunks()).astype(kind) for t, c in ((asked, "vector"), (boxes, "low"), (boxes, "high")))
+        bounds = np.maximum(query, 0) @ high.T + np.minimum(query, 0) @ low.T
+        least = np.array([-np.inf if x is None else x for x in asked["least"].to_pylist()], kind)
+        other = boxes["other"].to_numpy()
+        i, j = np.nonzero((bounds >= least[:, None]) & (asked["shard"].to_numpy()[:, None] != other))
+        return asked.select(fields).take(pa.array(i)).set_column(1, "shard", pa.array(other[j]))
 
-def _search(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    out: list[tuple] = []
-    if vectors.num_rows and queries.num_rows:
-        rows, asked = _numbers(vectors["vector"]), _numbers(queries["vector"])
-        largest = float(np.abs(rows.astype(float)).max(initial=0)) * float(np.abs(asked.astype(float)).max(initial=0))
-        # inner products stay exact
-        kind = np.float64 if largest * max(1, rows.shape[1]) < 2**53 else object
-        tree, asked = Tree(rows.astype(kind), vectors["name"].to_numpy()), asked.astype(kind)
-        bounds = tree.bounds(asked)
-        for i, (name, least) in enumerate(zip(queries["name"].to_pylist(), queries["least"].to_pylist())):
-            best = tree.best(asked[i], bounds[i], name, k, -np.inf if least is None else least)
-            out += [(name, -n, min(max(int(s), -(2**63)), 2**63 - 1)) for s, n in best]
-    columns = zip(*out) if out else ((), (), ())
-    return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "vec_id", "score"), columns)})
+    key, fields = ["dimensions", "block", "page"], ["dimensions", "shard", "name", "vector", "asked", "least"]
+    return asks.groupBy(*key).cogroup(held.groupBy(*key)).applyInArrow(compare, queries.select(*fields).schema)
 
 
 def nearest(vectors: DataFrame, every: int, k: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """query_id, rank (from 1), vec_id and score of the k best vectors for every query.
 
     A query is a row whose id is divisible by ``every``; it is searched among all rows with
-    another id and the same number of dimensions. Components are taken down to whole steps of
-    1/STEPS. Equal scores go by the smaller id. Rows without an id, without a vector, or with a
-    component that is null or not finite take no part. Repeated rows are all found. Scores that
-    a long can't hold stop at its limits.
+    another id and the same number of dimensions. Components are taken down to whole steps. Equal
+    scores go by the smaller id. Rows without an id, without a vector, or with a component that is
+    null or not finite take no part. Repeated rows are all found, but ask only once; different
+    vectors under one id ask one by one. Scores that a long can't hold stop at its limits.
     """
-    x = F.col(vector_col)
-    finite = F.forall(x, lambda v: F.coalesce((F.abs(v) < float("inf")) & ~F.isnan(v), F.lit(False)))
     numbers = stored(
-        vectors.where(finite & F.col(id_col).isNotNull())
-        .select(F.col(id_col).cast("long").alias("name"), F.transform(x, lambda v: F.floor(v.cast("double") * STEPS)).alias("vector"))
-        .withColumn("dimensions", F.size("vector")).where("dimensions > 0")
-    )
-    asks = F.col("name") % every == 0
-    total, asked = numbers.select(F.count("*"), F.count_if(asks)).first()
-    shards, blocks = max(1, -(-total // SHARD)), max(1, -(-asked // BLOCK))
-    dealt = numbers.withColumn("shard", F.pmod(F.xxhash64("name"), F.lit(shards)))
-    queries = dealt.where(asks).toDF(*dealt.columns)  # columns of their own, for the cogroups
-    found = "query_id long, vec_id long, score long"
-
-    home = stored(
-        dealt.groupBy("dimensions", "shard")
-        .cogroup(queries.withColumn("least", F.lit(None).cast("long")).groupBy("dimensions", "shard"))
-        .applyInArrow(lambda v, q: _search(v, q, k), found)
+        vectors.where(complete(vector_col) & F.col(id_col).isNotNull() & (F.size(vector_col) > 0))
+        .select(F.col(id_col).cast("long").alias("name"), in_steps(vector_col).alias("vector"))
+        .withColumn("dimensions", F.size("vector"))
     )
-    least = home.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
-    # every shard meets every block of queries once, but for the queries' own shards
-    block = F.pmod(F.xxhash64("name", F.lit(1)), F.lit(blocks)).alias("block")
-    away = (
-        queries.join(least, queries["name"] == least["query_id"], "left")
-        .select("name", "vector", "least", "dimensions", block, F.col("shard").alias("own"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-        .where("shard != own").drop("own")
+    size = lambda v: F.abs(v.cast("double"))
+    largest = numbers.agg(F.max(F.array_max(F.transform("vector", size)) ** 2 * F.col("dimensions"))).first()[0] or 0
+    kind = np.float64 if largest < 2**53 else object  # inner products stay exact
+    dealt = _dealt(numbers)
+    nothing = F.lit(None).cast("long")
+    queries = (
+        dealt.where(F.col("name") % every == 0).dropDuplicates(["name", "vector"])
+        .select("dimensions", "shard", "name", "vector", F.xxhash64("vector").alias("asked"), nothing.alias("least"))
     )
-    met = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    keys = ("dimensions", "shard", "block")
-    others = met.groupBy(*keys).cogroup(away.groupBy(*keys)).applyInArrow(lambda v, q: _search(v, q, k), found)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    # every shard is also asked for its box, by a row without a name
+    boxes = dealt.groupBy("dimensions", "shard").agg(F.first("vector").alias("vector"))
+    boxes = boxes.select("dimensions", "shard", nothing.alias("name"), "vector", nothing.alias("asked"), nothing.alias("least"))
+    home = _search(dealt, queries.unionByName(boxes), k, kind)
+    found = home.where("query IS NOT NULL").select("query", "asked", "vec_id", "score")
+    least = found.groupBy("query", F.col("asked").alias("a")).agg(F.when(F.count("*") >= k, F.min("score")).alias("kth"))
+    asks = queries.join(least, (F.col("name") == F.col("query")) & (F.col("asked") == F.col("a")), "left")
+    asks = stored(asks.select("dimensions", "shard", "name", "vector", "asked", F.col("kth").alias("least")))
+    away = _reach(asks, home.where("shard IS NOT NULL").select("dimensions", "shard", "low", "high"), kind)
+    others = _search(dealt, away, k, kind).where("query IS NOT NULL").select("query", "asked", "vec_id", "score")
+    order = Window.partitionBy("query", "asked").orderBy(F.desc("score"), "vec_id")
     return (
-        home.unionByName(others).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
+        found.unionByName(others).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        .select(F.col("query").alias("query_id"), "rank", "vec_id", "score")
     )
 
 

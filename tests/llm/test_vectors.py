@@ -29,6 +29,7 @@ def test_many_shards_and_ties(spark, monkeypatch):
     monkeypatch.setattr(vectors, "SHARD", 90)
     monkeypatch.setattr(vectors, "LEAF", 8)
     monkeypatch.setattr(vectors, "BLOCK", 20)
+    monkeypatch.setattr(vectors, "PAGE", 2)
     rnd = random.Random(2)
     rows = [(i, [rnd.gauss(0, 0.2) for _ in range(6)]) for i in range(400)]
     rows += [(i, [0.25, -0.25, 0.5, 0.0, 0.0, 0.125]) for i in range(400, 600)]
@@ -45,6 +46,14 @@ def test_odd_vectors(spark):
     check(spark, [])
 
 
+def test_repeated_queries_and_ids(spark):
+    rows = [(i, [i / 9, 1 - i / 7, (i % 5) / 4]) for i in range(30)]
+    check(spark, rows)
+    df = spark.createDataFrame([(i, v, "x", 1) for i, v in [*rows, rows[10], (10, [3.0, 1.0, 2.0])]], SCHEMA)
+    got = [tuple(r) for r in vectors.nearest(df, 10, 5).where("query_id = 10").collect()]
+    assert sorted(r[1] for r in got) == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
+
+
 def test_numbers_beyond_a_double(spark):
     check(spark, [(i, [1e5 + i, 3e5 - i, 1.0 / (i + 1)]) for i in range(40)])
 
