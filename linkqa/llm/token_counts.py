@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,11 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkqa.llm.bpe import SPACE
 from linkqa.llm.support import table, unused
 
 #: How the tokenizer cuts a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that the pattern can't match, because it tries every length anew.
+LONG = re.compile(f"[{SPACE}]{{10000,}}")
+
 Spans = list[tuple[int, int]]
 
 
@@ -41,6 +46,7 @@ class Places:
         import tiktoken
 
         self._encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        self._whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
         tokens = {i: t for t, i in ranks.items()}
         n = max(tokens, default=-1) + 1
         self._sizes = np.array([len(tokens.get(i, b"")) for i in range(n)], np.int64)
@@ -48,9 +54,20 @@ class Places:
         # a token of white space alone stands where it begins
         self._white = np.where(np.array(white, np.int64) < self._sizes, white, 0)
 
+    def _ids(self, text: str) -> np.ndarray:
+        """Where white space is very long, the text is cut as the pattern would cut it: all but the
+        last sign belong together, or all if nothing follows."""
+        parts, at = [], 0
+        for run in LONG.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts.append(self._encoding.encode_to_numpy(text[at : run.start()], disallowed_special=()))
+            parts.append(self._whole.encode_to_numpy(text[run.start() : end], disallowed_special=()))
+            at = end
+        return np.concatenate([*parts, self._encoding.encode_to_numpy(text[at:], disallowed_special=())])
+
     def __call__(self, text: str) -> np.ndarray:
         """For every token, the UTF-8 byte of the text that decides which part it belongs to."""
-        ids = self._encoding.encode_to_numpy(text, disallowed_special=())
+        ids = self._ids(text)
         sizes = self._sizes[ids]
         return np.cumsum(sizes) - sizes + self._white[ids]
 

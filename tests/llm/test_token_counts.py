@@ -47,6 +47,16 @@ def test_odd_rows(odd_docs, repeated_docs, no_docs, ranks):
         assert sum(r.n_tokens for r in token_counts.count_by_section(docs, ranks).collect()) == total
 
 
+def test_very_long_white_space(ranks):
+    """Counted as the whole text gives them in another library."""
+    from tokenizers import Tokenizer
+
+    places, whole = token_counts.Places(ranks), Tokenizer.from_str(tokenizer_file("byte_bpe_50k.json"))
+    for white in (" " * 1_500_000, "\n" * 1_200_000, " \n\t" * 5_000, "\u3000" * 20_000):
+        for text in (white, "a" + white, white + "b", f"a b{white}c d", f"a{white}b{white}c{white}"):
+            assert len(places(text)) == len(whole.encode(text, add_special_tokens=False).ids)
+
+
 def test_fields_of_a_row(spark, ranks):
     rows = spark.createDataFrame([("A title", None, "Some text.", 1), ("", "x", "", 2)], "title string, note string, body string, tokens int")
     out = token_counts.count_by_field(rows, ranks, ["title", "note", "body"])
