@@ -27,7 +27,8 @@ _GNU = [
 _NAMED = [
     ("MIT", "MIT License"), ("ISC", "ISC License"), ("BSD", "BSD License"), ("BSD-2-Clause", "BSD 2-Clause License"),
     ("BSD-3-Clause", "BSD 3-Clause License"), ("Apache-2.0", "Apache License, Version 2.0"),
-    ("MPL-2.0", "Mozilla Public License, Version 2.0"),
+    ("MPL-2.0", "Mozilla Public License, Version 2.0"), ("EPL-1.0", "Eclipse Public License, Version 1.0"),
+    ("EPL-2.0", "Eclipse Public License, Version 2.0"), ("BSL-1.0", "Boost Software License, Version 1.0"), ("Zlib", "zlib License"),
     *((f"{short}-{v}", f"GNU {kind} Public License, version {v}") for short, kind, v in _GNU),
     *((f"{short}-{v}-or-later", f"GNU {kind} Public License, version {v} or later") for short, kind, v in _GNU),
 ]
@@ -80,6 +81,12 @@ TEMPLATES = [
     ("BSD-2-Clause", _BSD),
     ("BSD-3-Clause", _BSD + """ Neither the name of the copyright holder nor the names of its contributors may be used to endorse
         or promote products derived from this software without specific prior written permission."""),
+    ("MIT", "MIT License (MIT)"), ("MIT", "MIT licensed"), ("BSD", "BSD licensed"), ("Apache-2.0", "Apache 2.0 licensed"),
+    ("GPL-2.0", "Licensed under the GPLv2."), ("GPL-3.0", "Licensed under the GPLv3."), ("LGPL-3.0", "Licensed under the LGPLv3."),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Zlib", """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held
+        liable for any damages arising from the use of this software."""),
     ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
@@ -96,28 +103,42 @@ TEMPLATES = [
     ),
 ]
 
+TEMPLATES += [(name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(n for n, _ in TEMPLATES)]
+
+#: A licence identifier that leaves a choice or names several, and what follows its first.
+_SEVERAL = re.compile(rb"(spdx-license-identifier:)[ \t(]*([\w.+-]+)((?:[ \t()]+(?:or|and)[ \t(]+[\w.+-]+)+)", re.IGNORECASE)
+_NEXT = re.compile(rb"[ \t()](?:or|and)[ \t(]+([\w.+-]+)", re.IGNORECASE)
+#: The same in prose, with a choice of two.
+_EITHER = re.compile(rb"under\s+either\s+(?:of\s+)?(?:the\s+)?([^;]{3,80}?)\s+or\s+(?:the\s+)?", re.IGNORECASE)
 _WORD, _ZERO = re.compile(rb"\d+(?:\.\d+)*|[^\W\d_]+|[\x80-\xff]+"), re.compile(rb"(?<=\d)\.0(?![\d.]*\d)")
 
 #: Words that tell licences apart, with what they stand for. A number counts after one of them
-#: or of _VERSION, or before "clause".
+#: or of _VERSION, or before "clause". A notice with "not" is none, unless the template has it too.
 _MARKS = {
     b"mit": "mit", b"isc": "isc", b"bsd": "bsd", b"apache": "apache", b"mozilla": "mpl", b"mpl": "mpl", b"gnu": "gnu",
     b"lesser": "lesser", b"affero": "affero", b"cc": "cc", b"creative": "cc", b"sa": "sa", b"sharealike": "sa", b"alike": "sa",
     b"nc": "nc", b"noncommercial": "nc", b"commercial": "nc", b"nd": "nd", b"noderivatives": "nd", b"noderivs": "nd",
+    b"gpl": "gnu", b"gplv": "gnu", b"lgpl": "gnu lesser", b"lgplv": "gnu lesser", b"agpl": "gnu affero", b"agplv": "gnu affero",
+    b"eclipse": "epl", b"epl": "epl", b"boost": "bsl", b"bsl": "bsl", b"zlib": "zlib", b"not": "not", b"never": "not",
     b"derivatives": "nd", b"endorse": "endorse", b"later": "later", b"under": "under",
 }
+_DENIALS = {b"not", b"never"}
 _VERSION = {b"version", b"v", b"license", b"licence", b"by", b"attribution"}
 
 
 def words(text: bytes) -> list[bytes]:
-    """Lower-case words and version numbers; 2.0 is 2."""
+    """Lower-case words and version numbers; 2.0 is 2. Several licences in one notice get a notice each."""
+    if b"dentifier:" in text:
+        text = _SEVERAL.sub(lambda m: b" ; ".join(m[1] + b" " + x for x in [m[2], *_NEXT.findall(m[3])]), text)
+    if b"either" in text:
+        text = _EITHER.sub(rb"under the \1; licensed under the ", text)
     return _WORD.findall(_ZERO.sub(b"", text.lower()))
 
 
 def marks(part: list[bytes], after: list[bytes] = []) -> set[str]:
     """What names the licence, its version and variant in some words. Of the words ``after``
     them only "or (any) later" counts."""
-    found = {_MARKS[w] for w in part if w in _MARKS}
+    found = {mark for w in part if w in _MARKS for mark in _MARKS[w].split()}
     for before, word, then in zip([b"", *part], part, [*part[1:], b""]):
         if word[:1].isdigit() and (before in _MARKS or before in _VERSION or then == b"clause"):
             found.add(word.decode())
@@ -152,11 +173,11 @@ class Templates:
         near = {k for p in different & self._rare_pairs for k in self._rare[p]}
         matches = [m for k in near for m in self._matches(k, own, grams)]
         found: dict[str, float] = {}
-        taken: list[tuple[int, int, str]] = []
+        taken: list[str | None] = [None] * len(grams)
         # where parts overlap, the one that explains most words names the licence
         for common, score, name, start, end in sorted(matches, key=lambda m: (-m[0], -m[1], m[2:])):
-            if all(name == other or end < first or last < start for first, last, other in taken):
-                taken.append((start, end, name))
+            if {None, name}.issuperset(taken[start : end + 1]):
+                taken[start : end + 1] = [name] * (end + 1 - start)
                 found[name] = max(score, found.get(name, 0.0))
         return found
 
@@ -182,7 +203,8 @@ class Templates:
         chosen, used = [], bytearray(len(grams))
         for m in sorted(likely, key=lambda m: (-m[1], m[3])):
             start, end = m[3], m[4]
-            if not (used[start] or used[end]) and marks(own[start : end + 2], own[end + 2 : end + 9]) == wanted:
+            denied = _DENIALS.intersection(own[max(0, start - 2) : start])
+            if not (used[start] or used[end] or denied) and marks(own[start : end + 2], own[end + 2 : end + 9]) == wanted:
                 used[start : end + 1] = b"\1" * (end + 1 - start)
                 chosen.append(m)
         return chosen

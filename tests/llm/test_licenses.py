@@ -1,4 +1,5 @@
 import re
+import time
 
 from linkqa.llm import licenses
 
@@ -67,6 +68,29 @@ def test_neighbouring_licenses_are_told_apart():
     assert {t: list(known.find(t.encode())) for t in notices} == {t: [name] for t, name in notices.items()}
 
 
+def test_common_notices():
+    texts = {
+        "SPDX-License-Identifier: MIT": {"MIT"}, "# SPDX-License-Identifier: GPL-2.0-or-later": {"GPL-2.0-or-later"},
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": {"MIT", "Apache-2.0"}, "It is MIT licensed.": {"MIT"},
+        "The MIT License (MIT)": {"MIT"}, "Licensed under either of Apache License, Version 2.0 or MIT license at your option": {"Apache-2.0", "MIT"},
+        "This is free and unencumbered software released into the public domain.": {"Unlicense"},
+        "Released under the zlib License.": {"Zlib"}, "Licensed under the Boost Software License, Version 1.0.": {"BSL-1.0"},
+        "Licensed under the Eclipse Public License, Version 2.0.": {"EPL-2.0"}, "CC0 1.0 Universal": {"CC0-1.0"},
+        "This is not released under the MIT License.": set(), "This project is not licensed under the terms of the MIT license.": set(),
+        "A kit, a hit and a license to be.": set(),
+    }
+    known = licenses.Templates(licenses.TEMPLATES)
+    assert {t: set(known.find(t.encode())) for t in texts} == texts
+
+
+def test_very_many_notices_in_a_text():
+    """Time grows with the length, not with its square."""
+    known, notice = licenses.Templates(licenses.TEMPLATES), b"Released under the MIT License. Some other words here. "
+    started = time.process_time()
+    assert known.find(notice * 100_000) == {"MIT": 1.0}
+    assert time.process_time() - started < 120
+
+
 def test_corpus(spark, small):
     got = found(licenses.document_licenses(spark, small))
     for doc_id, text in spark.read.parquet(f"{small}/documents.parquet").select("doc_id", "text").collect():
