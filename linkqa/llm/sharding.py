@@ -106,7 +106,7 @@ def assign_shards(docs: DataFrame, links_col: str, shards: int = SHARDS, rounds:
     """
     others = [c for c in docs.columns if c != links_col]
     row, shard, slot = (unused(docs, n) for n in ("row", "shard", "slot"))
-    numbered = stored(running_totals(docs, others).withColumnRenamed("before", row))
+    numbered = stored(running_totals(docs, others, name=row))
     total = numbered.count()
     places = [total // shards + (s < total % shards) for s in range(shards)]
 

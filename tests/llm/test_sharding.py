@@ -64,3 +64,11 @@ def test_odd_rows_all_come_back(odd_docs, repeated_docs, no_docs):
         assert out.columns[:-2] == docs.columns
         assert out.select(*docs.columns[:5]).exceptAll(docs.select(*docs.columns[:5])).isEmpty() and out.count() == docs.count()
         check_slots([(r[-2], r[-1]) for r in out.collect()], 5)
+
+
+def test_columns_with_clashing_names(spark):
+    rows = [(i, i // 2, "r", i) for i in range(40)]
+    df = spark.createDataFrame(rows, "before long, link long, _range string, row long").withColumn("links", F.array("link")).drop("link")
+    out = sharding.assign_shards(df, "links", shards=4)
+    assert out.columns == ["before", "_range", "row", "shard", "slot"]
+    assert sorted((r.before, r._range, r.row) for r in out.collect()) == [(i, "r", i) for i in range(40)]
