@@ -53,6 +53,16 @@ CANDIDATE_PAIRS = _struct(
     ("created_at", TS),
 )
 
+CROSSWALK_RUNS = _struct(
+    ("crosswalk_run_id", S),
+    ("pair_id", L),
+    ("src_deed_id", L),
+    ("tgt_deed_id", L),
+    ("votes_1", I),
+    ("linked", B),
+    ("scored_at", TS),
+)
+
 BLOCK_FEED = _struct(
     ("group_id", S),
     ("entity_id", S),
@@ -151,6 +161,7 @@ TABLES: dict[str, T.StructType] = {
     "src_deeds": DEEDS,
     "tgt_deeds": DEEDS,
     "candidate_pairs": CANDIDATE_PAIRS,
+    "crosswalk_runs": CROSSWALK_RUNS,
     "block_feed": BLOCK_FEED,
     "match_predictions": MATCH_PREDICTIONS,
     "run_log": RUN_LOG,
