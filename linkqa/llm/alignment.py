@@ -27,6 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,8 +40,8 @@ from linkqa.session import stored
 #: that isn't white space.
 OTHER = SPACE.replace(" ", "")
 RUN = re.compile(f"[{SPACE}]*[^{SPACE}]+(?:[{OTHER}][{SPACE}]*[^{SPACE}]*)*|[{SPACE}]+")
-#: Characters of text that are aligned at once, and tokens kept for runs that come again.
-SLICE, KEPT = 2_000_000, 20_000_000
+#: Bytes of text that are aligned at once, and runs whose tokens are remembered.
+SLICE, KEPT = 1_000_000, 200_000
 #: Every so many ends, the search starts from the first end; the others start from the last of these.
 STRIDE = 32
 
@@ -129,7 +130,7 @@ class Tokens:
     def __call__(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For A and for B, the ids of all texts in a row and the number of each text's. A text is
         read with a blank before it; if it is empty, or a tokenizer changes it, it has no tokens."""
-        if sum(map(len, self._ids)) > KEPT:
+        if len(self._known) > KEPT:
             self._forget()
         runs = [RUN.findall(" " + t) if t else [] for t in texts]
         new = list({r for own in runs for r in own if r not in self._known})
@@ -155,12 +156,14 @@ def _tokens(byte_tokenizer: str, piece_model: bytes) -> Tokens:
     return Tokens(byte_tokenizer, piece_model)
 
 
-def _slices(texts: list[str]) -> Iterator[tuple[int, int]]:
+def _slices(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
+    """The texts of a column in runs of about SLICE bytes, each with the place of its first text. A
+    null text is empty."""
     start = size = 0
-    for i, t in enumerate(texts):
-        size += len(t)
-        if size >= SLICE or i == len(texts) - 1:
-            yield start, i + 1
+    for i, n in enumerate(pc.binary_length(column).to_pylist()):
+        size += n or 0
+        if size >= SLICE or i == len(column) - 1:
+            yield start, [t or "" for t in column[start : i + 1].to_pylist()]
             start, size = i + 1, 0
 
 
@@ -198,16 +201,15 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, id_col: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = _tokens(byte_tokenizer, piece_model)
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for start, end in _slices(texts):
-                x = _Aligned(tokens, texts[start:end])
+            for start, texts in _slices(batch.column(1)):
+                x = _Aligned(tokens, texts)
                 lists = [
                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(ids, pa.int32()))
                     for ids, ends in ((x.a, x.ends_a), (x.b, x.ends_b))
                 ]
                 offsets = pa.array(np.concatenate([[0], np.cumsum(x.n_groups)]), pa.int32())
                 groups = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(lists, names=["a", "b"]))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[start:end], groups], names=["doc_id", "groups"])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[start : start + len(texts)], groups], names=["doc_id", "groups"])
 
     return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, f"doc_id long, groups {kind}")
 
@@ -233,29 +235,28 @@ def link_counts(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, id_col
         names = np.array([b"%d%s" % (i, end) for i in range(n) for end in (b",", b"|", b";")], object)
         for number, batch in enumerate(batches):
             block = (TaskContext.get().partitionId() << 32) + number
-            texts = [t or "" for t in batch.column(1).to_pylist()]
+            if not batch.num_rows:
+                continue
             counts, digests, pairs, times, sizes = [], [], [], [], []
-            for start, end in _slices(texts):
-                x = _Aligned(tokens, texts[start:end])
+            for _, texts in _slices(batch.column(1)):
+                x = _Aligned(tokens, texts)
                 pair, at = np.unique(x.a[x.link_a].astype(np.int64) << 32 | x.b[x.link_b], return_inverse=True)
                 own, n_times = np.unique(x.link_text * max(1, len(pair)) + at, return_counts=True)
                 text, at = np.divmod(own, max(1, len(pair)))
                 pairs.append(pair[at])
-                times.append(n_times)
-                sizes.append(np.bincount(text, minlength=end - start))
-                counts.append(np.array([x.n_a, x.n_b, x.n_groups, np.bincount(x.link_text, minlength=end - start)]))
+                times.append(n_times.astype(np.int32))
+                sizes.append(np.bincount(text, minlength=len(texts)))
+                counts.append(np.array([x.n_a, x.n_b, x.n_groups, np.bincount(x.link_text, minlength=len(texts))]))
                 digests += [hashlib.sha256(g).hexdigest() if g else "" for g in x.written(names)]
-            if not texts:
-                continue
             pair, at, in_docs = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
             offsets = pa.array(np.concatenate([[0], np.cumsum(np.concatenate(sizes))]), pa.int32())
             columns = {
-                "block": pa.array(np.full(len(texts), block)), "doc_id": batch.column(0),
+                "block": pa.array(np.full(batch.num_rows, block)), "doc_id": batch.column(0),
                 **{c: pa.array(v) for c, v in zip(_COUNTS, np.concatenate(counts, axis=1))}, "groups_sha256": pa.array(digests),
                 "places": pa.ListArray.from_arrays(offsets, pa.array(at, pa.int32())),
                 "times": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(times), pa.int32())),
             }
-            nothing = {"pair": pa.nulls(len(texts), pa.int64()), "docs": pa.nulls(len(texts), pa.int64())}
+            nothing = {"pair": pa.nulls(batch.num_rows, pa.int64()), "docs": pa.nulls(batch.num_rows, pa.int64())}
             yield pa.RecordBatch.from_pydict(columns | nothing)
             empty = {c: pa.nulls(len(pair), v.type) for c, v in columns.items()}
             yield pa.RecordBatch.from_pydict(empty | {"block": pa.array(np.full(len(pair), block)), "pair": pa.array(pair), "docs": pa.array(in_docs)})

@@ -6,6 +6,7 @@ from functools import lru_cache
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -100,8 +101,8 @@ def test_small_slices_and_forgetting(models, monkeypatch, odd_docs):
     monkeypatch.setattr(alignment, "KEPT", 20)
     texts = [r.text or "" for r in small(odd_docs).collect()]
     known = alignment.Tokens(*models)
-    for start, end in alignment._slices(texts):
-        own = texts[start:end]
+    for start, own in alignment._slices(pa.array(texts)):
+        assert own == texts[start : start + len(own)]
         for ids, found in zip(zip(*(tokens(models, t) for t in own)), known(own)):
             assert [len(x) for x in ids] == found[1].tolist() and [i for x in ids for i, *_ in x] == found[0].tolist()
 
