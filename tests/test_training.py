@@ -192,3 +192,10 @@ def test_county_evaluation_adds_up(spark, tiny):
     assert sum(c.test_rows for c in counties) == len(rows)
     assert round(sum(c.accuracy * c.test_rows for c in counties)) == sum(r.label == r.prediction for r in rows)
     assert all(abs(c.accuracy + c.test_error - 1) < 1e-12 for c in counties)
+
+
+def test_training_partitions_stay_small(spark):
+    """Their size has a bound, so that a task's memory doesn't grow with the table."""
+    parts = lambda rows: md.in_fixed_order(spark.range(100), rows).rdd.getNumPartitions()
+    assert parts(100) == parts(800_000) == 8
+    assert parts(5_000_000) == 50
