@@ -5,19 +5,25 @@ sets are as similar as the weight of their common words over the weight of all t
 (weighted Jaccard). Similar sets are found without comparing all of them:
 
 1. Records with the same words form one class; only classes are compared.
-2. Each class draws minima: every word gets an exponential number, whose rate is its weight,
-   from a hash, and the least counts. Two classes draw the same minimum with a probability
-   equal to their similarity. ``ROWS`` minima make one band.
-3. Classes that agree in any of the ``BANDS`` bands are compared exactly.
+2. Each class puts its words in an order drawn by weight: every word gets an exponential number,
+   whose rate is its weight, from a hash, and the least comes first. The first words that weigh
+   ln(D) together make a draw's key. Unrelated records share such words once in D times, so a
+   record meets few by chance, however many there are. There are ``DRAWS`` orders. Words of a
+   standard text come together, so its rarest word stands for the others, see :func:`implied_words`.
+3. Classes whose words weigh too little for that draw minima instead: two classes draw the same
+   least word with a probability equal to their similarity, and ``ROWS`` of them make one of
+   ``BANDS`` keys. Classes near the limit, ``HEAVY`` times ln(D), have both kinds of keys.
+4. Classes that agree in any key are compared exactly.
 
 So no pair is returned that isn't similar enough, and classes are compared with themselves
-always. A pair of different sets with similarity s is missed with probability
+always. Of light classes, a pair of different sets with similarity s is missed with probability
 (1 - s^ROWS)^BANDS: 2% at 0.5, and less than 0.1% from 0.6 on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +34,8 @@ from pyspark.sql import functions as F
 from linkqa.session import stored
 
 ROWS, BANDS = 4, 60
+DRAWS, HEAVY = 24, 2.2
+FREQUENT, FEW = 500, 200
 
 
 def words_of(*texts: str | Column) -> Column:
@@ -54,24 +62,66 @@ def band_keys(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np
     return keys
 
 
-def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        sizes = pc.list_value_length(b.column("hashes")).to_numpy()
-        if not len(sizes):
-            continue
-        hashes, weights = (b.column(c).flatten().to_numpy() for c in ("hashes", "weights"))
-        keys = band_keys(hashes.view(np.uint64), weights, np.cumsum(sizes) - sizes)
-        repeated = np.repeat(np.arange(len(sizes)), BANDS)
-        out = b.select(["class", "a", "b"]).take(pa.array(repeated))
-        yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), *out.columns], names=["band", "class", "a", "b"])
-
-
-def _weight_of(term: Column) -> Column:
-    return F.substring_index(term, " ", -1).cast("double")
+def draw_keys(hashes: np.ndarray, weights: np.ndarray, starts: np.ndarray, enough: float) -> np.ndarray:
+    """The keys (sets x DRAWS) of the first words, in orders drawn by weight, that weigh ``enough``
+    together. Four words always do, so that sets of many light words meet as well."""
+    keys = np.empty((len(starts), DRAWS), np.uint64)
+    sizes = np.diff(starts, append=len(hashes))
+    sets, place = np.repeat(np.arange(len(starts)), sizes), np.arange(len(hashes)) - np.repeat(starts, sizes)
+    for i in range(DRAWS):
+        drawn = _mixed(hashes ^ np.uint64((i + 1) * 0xD1342543DE82EF95 % 2**64))
+        order = np.lexsort((-np.log(((drawn >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53) / weights, sets))
+        before = np.zeros(len(hashes))
+        taken = place < ROWS
+        for k in range(1, ROWS):
+            at = np.flatnonzero(place >= k)
+            before[at] += weights[order[at - k]]
+        keys[:, i] = np.add.reduceat(np.where(taken & (before < enough), _mixed(drawn[order]), np.uint64(0)), starts)
+    return keys
 
 
-def _weight(terms: str | Column) -> Column:
-    return F.aggregate(terms, F.lit(0.0), lambda total, t: total + _weight_of(t))
+def _keys_of(enough: float, least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Rows (key, class) for batches of classes with the hashes and weights of their words."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            if not b.num_rows:
+                continue
+            total = b.column("total").to_numpy()
+            # a set is never alike enough to one that weighs less than ``least`` times as much
+            for chosen, keys_of in (
+                (total >= HEAVY * enough * min(least, 1) * (1 - 1e-9), lambda *words: draw_keys(*words, enough)),
+                (total < HEAVY * enough, band_keys),
+            ):
+                part = b.filter(pa.array(chosen))
+                if part.num_rows:
+                    sizes = pc.list_value_length(part.column("hashes")).to_numpy()
+                    hashes, weights = (part.column(c).flatten().to_numpy() for c in ("hashes", "weights"))
+                    keys = keys_of(hashes.view(np.uint64), weights, np.cumsum(sizes) - sizes)
+                    # 44 bits tell keys apart well enough, and take less room in a shuffle
+                    short = (keys.ravel() >> np.uint64(20)).view(np.int64)
+                    classes = np.repeat(part.column("class").to_numpy(), keys.shape[1])
+                    yield pa.RecordBatch.from_arrays([pa.array(short), pa.array(classes)], names=["key", "class"])
+
+    return keyed
+
+
+def implied_words(words: DataFrame, counts: DataFrame, total: int) -> DataFrame:
+    """Rows (class, implied): the terms of a class that another of its words brings along.
+
+    Of two words that one in ``FREQUENT`` records has, and more than ``FEW``, the rarer implies the other if it
+    comes with it at least half of the time. The number of such words is bounded by ``FREQUENT``
+    times the mean number of words in a record, whatever the number of records."""
+    frequent = F.broadcast(counts.where(F.col("records") > max(FEW, total / FREQUENT)))
+    found = stored(words.join(frequent, "word").select("class", "n", F.struct("records", "word").alias("word")))
+    sets = found.groupBy("class", "n").agg(F.array_sort(F.collect_list("word")).alias("words"))
+    pairs = sets.select("n", "words", F.posexplode("words").alias("at", "rare")).select(
+        "n", "rare", F.explode(F.expr("slice(words, at + 2, size(words))")).alias("other")
+    )
+    rules = pairs.groupBy("rare", "other").agg(F.sum("n").alias("together")).where(F.col("together") * 2 >= F.col("rare.records"))
+    implied = F.concat_ws(" ", "other.word", F.col("other.records").cast("string"))
+    rules = F.broadcast(stored(rules.groupBy(F.col("rare").alias("word")).agg(F.collect_list(implied).alias("implied"))))
+    return found.join(rules, "word").groupBy("class").agg(F.array_distinct(F.flatten(F.collect_list("implied"))).alias("implied"))
 
 
 def similar_pairs(a: DataFrame, b: DataFrame, least: float) -> DataFrame:
@@ -90,29 +140,37 @@ def similar_pairs(a: DataFrame, b: DataFrame, least: float) -> DataFrame:
     )
     total = records.count()
     words = classes.select("class", "n", F.explode("words").alias("word"))
-    weights = stored(
-        words.groupBy("word").agg(F.log(F.lit(float(total)) / F.sum("n")).alias("weight")).where("weight > 0")
-    )
-    # a term is the text "word weight": Spark looks up texts when it intersects arrays, but compares structs one by one
-    term = F.concat_ws(" ", "word", F.col("weight").cast("string"))
-    terms = stored(words.join(weights, "word").groupBy("class").agg(F.array_sort(F.collect_list(term)).alias("terms")))
+    counts = stored(words.groupBy("word").agg(F.sum("n").alias("records")).where(F.col("records") < total))
+    # a term is the text "word records": Spark looks up texts when it intersects arrays, but compares structs one by one
+    term = F.concat_ws(" ", "word", F.col("records").cast("string"))
+    terms = stored(words.join(counts, "word").groupBy("class").agg(F.array_sort(F.collect_list(term)).alias("terms")))
+
+    def weight_of(term: Column) -> Column:
+        return F.log(F.lit(float(total)) / F.substring_index(term, " ", -1).cast("double"))
 
-    sides = terms.join(classes.select("class", "a", "b"), "class")
-    hashed = sides.select(
-        "class", "a", "b", F.transform("terms", lambda t: F.xxhash64(t)).alias("hashes"), F.transform("terms", _weight_of).alias("weights")
+    def weight(terms: str | Column) -> Column:
+        return F.aggregate(terms, F.lit(0.0), lambda sum_, t: sum_ + weight_of(t))
+
+    drawn = terms.join(implied_words(words, counts, total), "class", "left").select(
+        "class", F.array_except("terms", F.coalesce("implied", F.array().cast("array<string>"))).alias("drawn")
+    )
+    hashed = stored(
+        drawn.join(classes.select("class", "a", "b"), "class").select(
+            "class", "a", "b", F.transform("drawn", lambda t: F.xxhash64(t)).alias("hashes"),
+            F.transform("drawn", weight_of).alias("weights"), weight("drawn").alias("total"),
+        )
     )
-    # stored, here and below, so that the join of a band or class with very many partners can be split
-    bands = stored(hashed.mapInArrow(_bands, "band long, class long, a boolean, b boolean"))
-    near = (
-        bands.where("a").select("band", F.col("class").alias("class_a"))
-        .join(bands.where("b").select("band", F.col("class").alias("class_b")), "band").select("class_a", "class_b").distinct()
+    keys_of = _keys_of(math.log(max(total, 2)), least)
+    keys_a, keys_b = (
+        hashed.where(side).drop("a", "b").mapInArrow(keys_of, "key long, class long").withColumnRenamed("class", f"class_{side}") for side in "ab"
     )
-    compared = stored(near)
+    # stored, so that the join of a class with very many partners can be split
+    compared = stored(keys_a.join(keys_b, "key").select("class_a", "class_b").distinct())
     for side in "ab":
         compared = compared.join(terms.select(F.col("class").alias(f"class_{side}"), F.col("terms").alias(f"terms_{side}")), f"class_{side}")
-    common = _weight(F.array_intersect("terms_a", "terms_b"))
+    common = weight(F.array_intersect("terms_a", "terms_b"))
     similar = stored(
-        compared.select("class_a", "class_b", common.alias("common"), (_weight("terms_a") + _weight("terms_b")).alias("both"))
+        compared.select("class_a", "class_b", common.alias("common"), (weight("terms_a") + weight("terms_b")).alias("both"))
         .select("class_a", "class_b", (F.col("common") / (F.col("both") - F.col("common"))).alias("similarity"))
         .where(F.col("similarity") >= least)
     )

@@ -6,6 +6,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
+from linkqa.operators import similarity
 from linkqa.operators.assignment import best_one_to_one
 from linkqa.operators.similarity import similar_pairs, words_of
 from linkqa.plans import text_linkage as tl
@@ -95,3 +96,25 @@ def test_links_are_written_and_reported(spark, tiny):
     agreeing = sum(r.parcel_match == 1 for r in links)
     assert (parcels.sample, parcels.hits) == (len(links), agreeing) and agreeing > 0.5 * len(links)
     assert report.source.population == len(registry_words(spark, tiny, "src_deeds"))
+
+
+def test_a_standard_text_does_not_bring_all_its_records_together(spark, monkeypatch):
+    """A third of the records has the same ten words besides names of its own (made up for this test)."""
+    compared = []
+    store = similarity.stored
+
+    def noted(df):
+        out = store(df)
+        if out.columns == ["class_a", "class_b"]:
+            compared.append(out.count())
+        return out
+
+    monkeypatch.setattr(similarity, "stored", noted)
+    n = 1500
+    trust = F.when(F.col("id") % 3 == 0, "the living trust as declared and dated under this deed").otherwise("")
+    names = F.concat_ws(" ", *[F.concat(F.lit(c), F.abs(F.xxhash64("id", F.lit(c))) % n) for c in "abcd"])
+    df = spark.range(n).select("id", words_of(trust, names).alias("words"))
+    got = {(r.id_a, r.id_b) for r in similar_pairs(df, df, 0.5).collect()}
+    assert {(i, i) for i in range(n)} <= got
+    # the records with the standard text make 250,000 pairs among themselves
+    assert compared[0] < 10 * n
