@@ -3,6 +3,7 @@ import re
 from collections import Counter
 from itertools import permutations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +68,13 @@ def test_copies_meet_in_one_class(spark):
     assert similar_pairs(df, df, 0.5).count() == similar_pairs(df, df, 0.5).distinct().count() == 30 * 30 + 60
 
 
+def test_the_same_words_make_one_key():
+    """Any two of these three words weigh enough, so that all draws together make three keys at most."""
+    words = pa.RecordBatch.from_pydict({"class": [1], "hashes": [[11, 22, 33]], "weights": [[5.0, 5.0, 5.0]], "total": [15.0]})
+    keys = [k for b in similarity._keys_of(6.0, 0.5)(iter([words])) for k in b.column("key").to_pylist()]
+    assert 1 <= len(keys) == len(set(keys)) <= 3
+
+
 def test_auction_comes_close_to_the_best_choice(spark):
     import random
 
